@@ -1,0 +1,34 @@
+"""Joins against small tables, broadcast only behind a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count that is shipped to every executor as a broadcast side.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Return ``df`` marked for broadcast when it holds at most ``max_rows`` rows.
+
+    The count runs one job over ``df``; callers use this for tables whose size
+    is bounded by configuration or bookkeeping (partitions, ledger saves), not
+    by the data volume. Beyond the limit the plain DataFrame is returned and
+    Spark picks a shuffle join.
+    """
+    if df.isStreaming:
+        return df
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
+
+
+def join_small(
+    big: DataFrame,
+    small: DataFrame,
+    on: list[str] | Column,
+    how: str = "inner",
+    max_rows: int = BROADCAST_ROW_LIMIT,
+) -> DataFrame:
+    """Join ``big`` to ``small``, broadcasting ``small`` when its size allows."""
+    return big.join(small_side(small, max_rows), on, how)
