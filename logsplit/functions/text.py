@@ -2,33 +2,33 @@
 
 from __future__ import annotations
 
-import unicodedata
-
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _normalize_one(text: str | None) -> str | None:
-    if text is None:
-        return None
-    composed = unicodedata.normalize("NFC", text)
-    spaced = " ".join(composed.split())
-    # Lower-case each character on its own: no case folding and no
-    # context-dependent forms, so "ß" stays "ß".
-    return "".join(ch.lower() for ch in spaced)
+def _keyword_udf():
+    # Defined inside a function so that the UDF ships to Python workers by
+    # value and needs no import of this package there.
+    def normalize(texts):
+        import unicodedata
+
+        def one(text):
+            composed = unicodedata.normalize("NFC", text)
+            spaced = " ".join(composed.split())
+            # Lower-case each character on its own: no case folding and no
+            # context-dependent forms, so "ß" stays "ß".
+            return "".join(ch.lower() for ch in spaced)
 
+        return texts.map(one, na_action="ignore")
 
-@F.pandas_udf(T.StringType())
-def _normalize_batch(texts: pd.Series) -> pd.Series:
-    return texts.map(_normalize_one, na_action="ignore")
+    return F.pandas_udf(normalize, T.StringType())
 
 
 def normalize_keyword(text: Column) -> Column:
     """NFC form, trimmed, inner white space runs made one space, lower case.
 
     Spark has no Unicode normalization function, so this runs as an
-    Arrow-batched pandas UDF; callers apply it only to keyword rows.
+    Arrow-batched pandas UDF; callers apply it to distinct keyword texts.
     """
-    return _normalize_batch(text)
+    return _keyword_udf()(text)

@@ -116,6 +116,11 @@ def error_rows(records: DataFrame) -> DataFrame:
     return valid_records(records).where(F.col("has_err")).select("err")
 
 
+def common_context_columns() -> list[Column]:
+    """The ten common-context columns of a record, for use in a projection."""
+    return _ordered(COMMON_CONTEXT_COLUMNS, _common())
+
+
 def common_context(records: DataFrame) -> DataFrame:
     """Device and user fields plus event time of each valid non-error record."""
     return product_records(records).select(*_ordered(COMMON_CONTEXT_COLUMNS, _common()))

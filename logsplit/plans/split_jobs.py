@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from logsplit.operators import decode, encode, split
 from logsplit.sources import tables
 from logsplit.sources.channels import output_topics
-from logsplit.sources.topics import envelope, read_topic
+from logsplit.sources.topics import read_topic
 
 # The input topic and reader group of the splitter.
 INPUT_TOPIC = "app_log"
@@ -79,9 +79,3 @@ def route_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """One ``(topic, value)`` row per message the splitter publishes."""
     topics = output_topics(tables.channels(spark, data_dir))
     return encode.route_logs(records(spark, data_dir), topics)
-
-
-def read_topic_rows(spark: SparkSession, data_dir: str, topic: str = INPUT_TOPIC) -> DataFrame:
-    """Envelope rows of one topic, without the arrival timestamp."""
-    return envelope(read_topic(tables.raw_log(spark, data_dir), topic))
-
