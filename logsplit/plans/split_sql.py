@@ -210,7 +210,7 @@ FROM p GROUP BY "partition"
 """
 
 LATENESS_SQL = RECORDS + """,
-lat AS (SELECT CAST("timestamp" AS DATE) AS arrival_date, epoch_ms("timestamp") - ts AS delay FROM product)
+lat AS (SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS arrival_date, epoch_ms("timestamp") - ts AS delay FROM product)
 SELECT arrival_date,
   CASE WHEN delay < 0 THEN 'ahead' WHEN delay < 60000 THEN 'on_time' WHEN delay < 3600000 THEN 'minutes'
        WHEN delay < 86400000 THEN 'hours' ELSE 'days' END AS band,
@@ -219,7 +219,7 @@ FROM lat GROUP BY ALL
 """
 
 ERROR_CODES_SQL = RECORDS + f"""
-SELECT CAST("timestamp" AS DATE) AS arrival_date, {_text('err_obj', 'error_code')} AS error_code,
+SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS arrival_date, {_text('err_obj', 'error_code')} AS error_code,
        count(*) AS errors, count({_text('err_obj', 'msg')}) AS with_message
 FROM p WHERE reason IS NULL AND err_present GROUP BY ALL
 """

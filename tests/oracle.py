@@ -13,7 +13,7 @@ TABLES = ["raw_log", "offset_ledger", "channels"]
 
 def duck_rows(data_dir: str, sql: str):
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    con.execute("SET TimeZone = 'America/Los_Angeles'")
     for name in TABLES:
         path = os.path.join(data_dir, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
