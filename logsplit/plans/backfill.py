@@ -1,65 +1,128 @@
-"""Split stored messages in one batch into five typed tables and a rejects table."""
+"""Split stored messages in one pass into five typed tables and a rejects table.
 
-from __future__ import annotations
+Each record yields its rows for all six outputs at once: an array of rows
+tagged with their output name, unnested with ``inline``. The rows share one
+column set (the union of the outputs' columns, absent ones null) and are
+written once, partitioned by ``output``. The messages are read and parsed a
+single time, nothing is cached and nothing is shuffled. Each table is one
+output folder; ``read_output`` reads it back with exactly its own columns,
+pruning the other folders and columns.
+"""
 
-import posixpath
+from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logsplit.operators import decode, split
 from logsplit.plans.split_jobs import INPUT_TOPIC
 from logsplit.plans.workspace import new_workspace
+from logsplit.schemas import ENVELOPE, LONG_COLUMNS, OUTPUT_COLUMNS
 from logsplit.sources import tables
+from logsplit.sources.sinks import path_exists
 from logsplit.sources.topics import read_topic
 
 # Output tables of a backfill, in the order they are reported.
 BACKFILL_OUTPUTS = ["page", "display", "action", "start", "error", "rejected"]
 
-_COUNTS = T.StructType(
-    [T.StructField("output", T.StringType()), T.StructField("rows", T.LongType())]
-)
+REJECT_COLUMNS = ["topic", "partition", "offset", "key", "value", "reason"]
+
+_TYPES = {f.name: f.dataType for f in ENVELOPE.fields}
+
+
+def output_columns(name: str) -> list[str]:
+    return REJECT_COLUMNS if name == "rejected" else OUTPUT_COLUMNS[name]
+
+
+def _type(column: str) -> T.DataType:
+    if column in LONG_COLUMNS:
+        return T.LongType()
+    return _TYPES.get(column, T.StringType())
+
+
+def _union_columns() -> list[str]:
+    seen: list[str] = []
+    for name in BACKFILL_OUTPUTS:
+        for c in output_columns(name):
+            if c not in seen:
+                seen.append(c)
+    return seen
+
+
+UNION_COLUMNS = _union_columns()
+
+
+def _padded(name: str, row: Column) -> Column:
+    """A row of one output widened to the shared column set."""
+    own = set(output_columns(name))
+    fields = [F.lit(name).alias("output")]
+    for c in UNION_COLUMNS:
+        value = row.getField(c) if c in own else F.lit(None).cast(_type(c))
+        fields.append(value.cast(_type(c)).alias(c))
+    return F.struct(*fields)
 
 
-def split_outputs(records: DataFrame) -> dict[str, DataFrame]:
-    """The six outputs of a batch of decoded records, by name.
+def all_output_rows(records: DataFrame) -> DataFrame:
+    """Every row of the six outputs of a batch of records, tagged with ``output``.
 
-    A rejected record adds to no typed table: the typed outputs read only
-    records whose reason is null.
+    A rejected record adds to no typed table: typed rows come from valid
+    records only, and an error record gives only its error row.
     """
-    return {
-        "page": split.page_rows(records),
-        "display": split.display_rows(records),
-        "action": split.action_rows(records),
-        "start": split.start_rows(records),
-        "error": split.error_rows(records),
-        "rejected": decode.rejects(records),
-    }
-
-
-def write_split(records: DataFrame, out_dir: str) -> dict[str, str]:
-    """Write the six outputs as Parquet tables under ``out_dir``, replacing earlier ones.
-
-    The decoded records are persisted once so that the message text is parsed
-    a single time for all six writes; cached blocks lost with an executor
-    are recomputed from the input.
+    valid = F.col("reason").isNull()
+    is_err = F.col("has_err")
+    page_side = valid & ~is_err & F.col("has_page")
+    reject_row = F.struct(*[F.col(c).alias(c) for c in REJECT_COLUMNS])
+    parts = [
+        F.when(page_side, F.array(_padded("page", split.page_row()))),
+        F.when(page_side, F.transform("displays", lambda d: _padded("display", split.display_row(d)))),
+        F.when(page_side, F.transform("actions", lambda a: _padded("action", split.action_row(a)))),
+        F.when(valid & ~is_err & F.col("has_start"), F.array(_padded("start", split.start_row()))),
+        F.when(valid & is_err, F.array(_padded("error", F.struct(F.col("err").alias("err"))))),
+        F.when(~valid, F.array(_padded("rejected", reject_row))),
+    ]
+    element = T.StructType(
+        [T.StructField("output", T.StringType())] + [T.StructField(c, _type(c)) for c in UNION_COLUMNS]
+    )
+    empty = F.array().cast(T.ArrayType(element))
+    # concat is null when any part is null, so absent parts become empty arrays.
+    return records.select(F.inline(F.concat(*[F.coalesce(p, empty) for p in parts])))
+
+
+def write_outputs(records: DataFrame, out_dir: str) -> None:
+    """Write all six outputs in one pass, replacing an earlier backfill in ``out_dir``."""
+    all_output_rows(records).write.mode("overwrite").partitionBy("output").parquet(out_dir)
+
+
+def read_output(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """One output table of a backfill, with exactly its own columns."""
+    columns = output_columns(name)
+    schema = T.StructType([T.StructField(c, _type(c)) for c in columns])
+    if not path_exists(spark, out_dir):
+        return spark.createDataFrame([], schema)
+    rows = spark.read.parquet(out_dir).where(F.col("output") == F.lit(name))
+    return rows.select(*[F.col(c).cast(_type(c)) for c in columns])
+
+
+def output_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Rows per output table, 0 for an output with no rows.
+
+    Counting groups on the partition column only, so the scan reads no data
+    columns.
     """
-    paths = {name: posixpath.join(out_dir, name) for name in BACKFILL_OUTPUTS}
-    cached = records.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        for name, df in split_outputs(cached).items():
-            df.write.mode("overwrite").parquet(paths[name])
-    finally:
-        cached.unpersist()
-    return paths
+    names = spark.createDataFrame([(n, i) for i, n in enumerate(BACKFILL_OUTPUTS)], "output STRING, _i INT")
+    counts = spark.read.parquet(out_dir).groupBy("output").agg(F.count("*").alias("_n"))
+    return (
+        names.join(counts, "output", "left")
+        .orderBy("_i")
+        .select("output", F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias("rows"))
+    )
 
 
 def backfill(spark: SparkSession, messages: DataFrame, out_dir: str) -> DataFrame:
     """Split ``messages`` into the six tables under ``out_dir``; rows written per table."""
-    paths = write_split(decode.decode_records(messages), out_dir)
-    counts = [(name, spark.read.parquet(paths[name]).count()) for name in BACKFILL_OUTPUTS]
-    return spark.createDataFrame(counts, _COUNTS)
+    write_outputs(decode.decode_records(messages), out_dir)
+    return output_counts(spark, out_dir)
 
 
 def backfill_log_split(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

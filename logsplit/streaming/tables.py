@@ -2,17 +2,13 @@
 
 from __future__ import annotations
 
-import posixpath
-
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from logsplit.operators import decode, encode
-from logsplit.plans.backfill import BACKFILL_OUTPUTS, split_outputs
-from logsplit.sources.sinks import read_batch_files, write_batch_files
+from logsplit.plans.backfill import BACKFILL_OUTPUTS, all_output_rows, read_output
+from logsplit.sources.sinks import write_batch_files
 
 
 def start_typed_tables(
@@ -20,20 +16,16 @@ def start_typed_tables(
 ) -> StreamingQuery:
     """Append each batch's page, display, action, start, error and rejected rows.
 
-    The batch is decoded once and persisted for the six writes. Each table
-    keeps one batch-id folder per batch, overwritten dynamically, so a batch
-    replayed after a failure replaces its own rows and a restart on the same
-    checkpoint neither loses nor doubles rows.
+    Each batch is decoded once and its six outputs are written in one pass,
+    partitioned by output and batch id. The batch's folders are overwritten
+    dynamically, so a batch replayed after a failure replaces its own rows and
+    a restart on the same checkpoint neither loses nor doubles rows.
     """
     rows = messages.where(F.col("topic") == F.lit(topic))
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        records = decode.decode_records(batch).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            for name, df in split_outputs(records).items():
-                write_batch_files(df, posixpath.join(out_dir, name), batch_id)
-        finally:
-            records.unpersist()
+        outputs = all_output_rows(decode.decode_records(batch))
+        write_batch_files(outputs, out_dir, batch_id, ["output"])
 
     return (
         rows.writeStream.foreachBatch(run)
@@ -44,25 +36,10 @@ def start_typed_tables(
 
 
 def read_typed_table(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
-    """One table written by ``start_typed_tables``."""
+    """One table written by ``start_typed_tables``, with exactly its own columns."""
     if name not in BACKFILL_OUTPUTS:
         raise ValueError(f"unknown table {name!r}")
-    return read_batch_files(spark, posixpath.join(out_dir, name), output_schema(name))
-
-
-def output_schema(name: str) -> T.StructType:
-    """Schema of one typed output, so that an empty table reads with its columns."""
-    from logsplit.schemas import ENVELOPE, LONG_COLUMNS, OUTPUT_COLUMNS
-
-    if name == "rejected":
-        fields = [f for f in ENVELOPE.fields if f.name != "timestamp"]
-        return T.StructType(fields + [T.StructField("reason", T.StringType())])
-    return T.StructType(
-        [
-            T.StructField(c, T.LongType() if c in LONG_COLUMNS else T.StringType())
-            for c in OUTPUT_COLUMNS[name]
-        ]
-    )
+    return read_output(spark, out_dir, name)
 
 
 def start_routed_files(

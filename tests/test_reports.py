@@ -121,6 +121,10 @@ def test_profile_merge_equals_one_run(spark, sf_mid):
 
 def test_backfill_counts_equal_queries(spark, sf_small, scratch):
     counts = {r.output: r.rows for r in backfill.backfill_log_split(spark, sf_small, scratch).collect()}
+    for name, job in [("page", split_jobs.page_logs), ("rejected", split_jobs.quarantine_log_split)]:
+        table = backfill.read_output(spark, scratch, name)
+        assert table.columns == job(spark, sf_small).columns
+        assert Counter(map(tuple, table.collect())) == Counter(map(tuple, job(spark, sf_small).collect()))
     want = {
         "page": split_jobs.page_logs(spark, sf_small).count(),
         "display": split_jobs.display_logs(spark, sf_small).count(),
