@@ -25,8 +25,8 @@ from logsplit.schemas import LEDGER_COLUMNS
 _PAIR = ["topic", "group_id"]
 _KEY = ["topic", "group_id", "partition"]
 
-# Offsets per block when counting stored messages inside offset ranges.
-RANGE_BLOCK = 4096
+# Offsets per bucket of Spark's bitmap functions.
+BITMAP_BUCKET = 32768
 
 
 def distinct_saves(ledger: DataFrame) -> DataFrame:
@@ -139,42 +139,87 @@ def distinct_positions(raw: DataFrame) -> DataFrame:
     return raw.select("topic", "partition", "offset").distinct()
 
 
-def count_in_ranges(positions: DataFrame, ranges: DataFrame, keys: list[str], block: int = RANGE_BLOCK) -> DataFrame:
+def offset_bitmaps(raw: DataFrame) -> DataFrame:
+    """Stored offsets as bitmaps: one row per (topic, partition, bucket of 32768 offsets).
+
+    ``bitmap_construct_agg`` combines map-side, so the shuffle carries about
+    one bit per stored offset instead of one row per message, and repeated
+    deliveries collapse into the same bit. Offsets are shifted by one because
+    Spark's bitmap buckets start at value 1.
+    """
+    v = F.col("offset") + 1
+    return (
+        raw.select(
+            "topic",
+            "partition",
+            F.bitmap_bucket_number(v).alias("_bucket"),
+            F.bitmap_bit_position(v).alias("_bit"),
+        )
+        .groupBy("topic", "partition", "_bucket")
+        .agg(F.bitmap_construct_agg("_bit").alias("_bitmap"))
+    )
+
+
+def count_in_ranges(raw: DataFrame, ranges: DataFrame, keys: list[str]) -> DataFrame:
     """Count distinct stored offsets inside each half-open range ``[lo, hi)``.
 
     ``ranges`` has ``topic, partition, lo, hi`` plus ``keys``, which identify a
-    range. Each range is cut into the offset blocks it covers and joined to the
-    positions on ``(topic, partition, block)``: every stored offset meets only
-    the few ranges covering its own block, a hot partition is spread over many
-    blocks, and no offset is matched against all ranges of its partition.
-    Returns ``keys`` and ``messages`` for every range, 0 when it holds nothing.
+    range. Buckets lying wholly inside a range are counted from the offset
+    bitmaps. Only the (at most two) buckets at a range's ends are counted
+    from message rows; the edge list is bookkeeping-sized and broadcast, so
+    rows of other buckets are dropped before any shuffle. Returns ``keys``
+    and ``messages`` for every range, 0 when it holds nothing.
     """
-    cut = ranges.where(F.col("hi") > F.col("lo")).select(
+    width = BITMAP_BUCKET
+    vlo, vhi = F.col("lo") + 1, F.col("hi")
+    live = ranges.where(F.col("hi") > F.col("lo")).select(
         *keys,
         F.col("topic").alias("_topic"),
         F.col("partition").alias("_partition"),
-        "lo",
-        "hi",
-        F.explode(
-            F.sequence(F.floor(F.col("lo") / block), F.floor((F.col("hi") - 1) / block))
-        ).alias("_block"),
+        vlo.alias("_vlo"),
+        vhi.alias("_vhi"),
+        F.bitmap_bucket_number(vlo).alias("_blo"),
+        F.bitmap_bucket_number(vhi).alias("_bhi"),
+    )
+    interior = live.where(F.col("_bhi") - F.col("_blo") > 1).select(
+        *keys,
+        "_topic",
+        "_partition",
+        F.explode(F.sequence(F.col("_blo") + 1, F.col("_bhi") - 1)).alias("_bucket"),
+    )
+    bitmaps = offset_bitmaps(raw).withColumnRenamed("topic", "_topic").withColumnRenamed("partition", "_partition")
+    full = (
+        interior.join(bitmaps, ["_topic", "_partition", "_bucket"])
+        .groupBy(*keys)
+        .agg(F.sum(F.bitmap_count("_bitmap")).alias("_full"))
+    )
+    first_edge = live.select(
+        *keys, "_topic", "_partition", F.col("_blo").alias("_bucket"), F.col("_vlo").alias("_elo"),
+        F.least(F.col("_vhi"), F.col("_blo") * width).alias("_ehi"),
+    )
+    last_edge = live.where(F.col("_bhi") > F.col("_blo")).select(
+        *keys, "_topic", "_partition", F.col("_bhi").alias("_bucket"),
+        ((F.col("_bhi") - 1) * width + 1).alias("_elo"), F.col("_vhi").alias("_ehi"),
     )
-    keyed = positions.select(
+    edges = small_side(first_edge.unionByName(last_edge))
+    values = raw.select(
         F.col("topic").alias("_topic"),
         F.col("partition").alias("_partition"),
-        "offset",
-        F.floor(F.col("offset") / block).alias("_block"),
+        (F.col("offset") + 1).alias("_v"),
+        F.bitmap_bucket_number(F.col("offset") + 1).alias("_bucket"),
     )
-    hits = (
-        keyed.join(cut, ["_topic", "_partition", "_block"])
-        .where((F.col("offset") >= F.col("lo")) & (F.col("offset") < F.col("hi")))
+    edge_counts = (
+        values.join(edges, ["_topic", "_partition", "_bucket"])
+        .where((F.col("_v") >= F.col("_elo")) & (F.col("_v") <= F.col("_ehi")))
         .groupBy(*keys)
-        .agg(F.count("*").alias("messages"))
+        .agg(F.count_distinct("_v").alias("_edge"))
     )
+    total = F.coalesce(F.col("_full"), F.lit(0)) + F.coalesce(F.col("_edge"), F.lit(0))
     return (
         ranges.select(*keys)
-        .join(hits, keys, "left")
-        .select(*keys, F.coalesce(F.col("messages"), F.lit(0)).cast("bigint").alias("messages"))
+        .join(full, keys, "left")
+        .join(edge_counts, keys, "left")
+        .select(*keys, total.cast("bigint").alias("messages"))
     )
 
 
@@ -206,7 +251,7 @@ def commit_coverage(raw: DataFrame, ledger: DataFrame, topic: str, group_id: str
         F.col("until_offset").alias("hi"),
     )
     keys = ["partition", "commit_seq"]
-    counts = count_in_ranges(distinct_positions(topic_rows), ranges, keys)
+    counts = count_in_ranges(topic_rows, ranges, keys)
     return saves.join(counts, keys, "left").select(
         "partition",
         "commit_seq",

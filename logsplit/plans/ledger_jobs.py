@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from logsplit.operators import ledger as L
 from logsplit.operators import positions as P
-from logsplit.operators.joins import small_side
 from logsplit.plans.split_jobs import INPUT_TOPIC, SPLITTER_GROUP
 from logsplit.plans.workspace import new_workspace
 from logsplit.sources import tables
@@ -112,9 +111,10 @@ def positions_as_of(
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each group's stored position trails the end of each partition.
 
-    Per-partition bounds and the stored positions are one row per partition;
-    only the backlog count touches message rows, joined to the broadcast
-    positions and aggregated.
+    Per-partition bounds and stored positions are one row per partition. The
+    backlog, distinct stored offsets at or above the position, is counted
+    from offset bitmaps (see ``ledger.count_in_ranges``), so no message-level
+    distinct is shuffled.
     """
     raw = tables.raw_log(spark, data_dir)
     ledger = tables.offset_ledger(spark, data_dir)
@@ -123,31 +123,29 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     grid = pairs.join(partitions, "topic")
     bounds = L.partition_bounds(raw)
     stored = L.current_positions(ledger).withColumnRenamed("until_offset", "position")
-    state = small_side(
-        grid.join(stored, ["topic", "group_id", "partition"], "left").join(
-            bounds, ["topic", "partition"], "left"
-        )
+    state = grid.join(stored, ["topic", "group_id", "partition"], "left").join(
+        bounds, ["topic", "partition"], "left"
     )
-    positions = L.distinct_positions(raw)
-    backlog = (
-        positions.join(state.select("topic", "group_id", "partition", "position"), ["topic", "partition"])
-        .where(F.col("position").isNull() | (F.col("offset") >= F.col("position")))
-        .groupBy("topic", "group_id", "partition")
-        .agg(F.count("*").alias("_backlog"))
+    keys = ["topic", "group_id", "partition"]
+    unread = state.where(F.col("end_offset").isNotNull()).select(
+        *keys,
+        F.coalesce(F.col("position"), F.col("first_offset")).alias("lo"),
+        F.col("end_offset").alias("hi"),
     )
+    backlog = L.count_in_ranges(raw, unread, keys)
     lag = (
         F.when(F.col("end_offset").isNull(), F.lit(0))
         .when(F.col("position").isNull(), F.col("end_offset") - F.col("first_offset"))
         .otherwise(F.col("end_offset") - F.col("position"))
     )
-    return state.join(backlog, ["topic", "group_id", "partition"], "left").select(
+    return state.join(backlog, keys, "left").select(
         "topic",
         "group_id",
         F.col("partition").cast("int").alias("partition"),
         "end_offset",
         "position",
         lag.cast("bigint").alias("lag_offsets"),
-        F.coalesce(F.col("_backlog"), F.lit(0)).cast("bigint").alias("backlog_rows"),
+        F.coalesce(F.col("messages"), F.lit(0)).cast("bigint").alias("backlog_rows"),
     )
 
 

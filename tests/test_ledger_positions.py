@@ -37,25 +37,35 @@ def test_job_matches_reference_sql(spark, data_root, folder, job, sql):
 
 
 @pytest.mark.parametrize("block", [1, 3, 16])
-def test_gaps_and_coverage_with_small_blocks(spark, data_root, block):
-    """Small offset blocks force many cross-block joins and links."""
-    from logsplit.operators import ledger as L
+def test_gaps_with_small_blocks(spark, data_root, block):
+    """Small offset blocks force many cross-block links."""
     from logsplit.operators import positions as P
     from logsplit.sources import tables
 
     data_dir = os.path.join(data_root, "odd")
-    raw = tables.raw_log(spark, data_dir)
-    assert_same(P.offset_gaps(raw, block=block), data_dir, Q.OFFSET_GAPS_SQL)
-    ledger = tables.offset_ledger(spark, data_dir)
-    saves = L.commit_coverage(raw, ledger, "app_log", "log_splitter")
-    # Recount with the chosen block size through the same range counter.
-    ranges = saves.where("from_offset IS NOT NULL").selectExpr(
-        "'app_log' AS topic", "partition", "commit_seq", "from_offset AS lo", "until_offset AS hi"
-    )
-    counted = L.count_in_ranges(
-        L.distinct_positions(raw.where("topic = 'app_log'")), ranges, ["partition", "commit_seq"], block=block
+    assert_same(P.offset_gaps(tables.raw_log(spark, data_dir), block=block), data_dir, Q.OFFSET_GAPS_SQL)
+
+
+def test_range_counts_across_bitmap_buckets(spark):
+    """Offsets spread over several 32768-offset buckets, with copies, against brute force."""
+    import datetime
+
+    from logsplit.operators import ledger as L
+    from logsplit.schemas import ENVELOPE
+
+    ts = datetime.datetime(2026, 3, 2)
+    offsets = [0, 1, 5, 32766, 32767, 32768, 32769, 65535, 65536, 70000, 100000, 100001, 131072, 200000]
+    rows = [("t", p, o, None, "{}", ts) for p in (0, 1) for o in offsets]
+    rows += [("t", 0, o, None, "{}", ts) for o in (5, 32768, 100000)]
+    raw = spark.createDataFrame(rows, ENVELOPE)
+    bounds = [(0, 1), (0, 32768), (1, 32769), (6, 65536), (5, 200001), (32767, 32770), (70000, 70000),
+              (150000, 100), (65536, 131073), (32768, 65537)]
+    ranges = spark.createDataFrame(
+        [("t", p, lo, hi, i) for i, (lo, hi) in enumerate(bounds) for p in (0, 1)],
+        "topic string, partition int, lo long, hi long, rid int",
     )
-    joined = saves.join(
-        counted.withColumnRenamed("messages", "recount"), ["partition", "commit_seq"], "left"
-    ).selectExpr("partition", "commit_seq", "from_offset", "until_offset", "coalesce(recount, 0)")
-    assert_same(joined, data_dir, Q.COMMIT_COVERAGE_SQL)
+    got = {(r.partition, r.rid): r.messages for r in L.count_in_ranges(raw, ranges, ["partition", "rid"]).collect()}
+    want = {
+        (p, i): len({o for o in offsets if lo <= o < hi}) for i, (lo, hi) in enumerate(bounds) for p in (0, 1)
+    }
+    assert got == want
