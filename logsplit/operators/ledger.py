@@ -134,11 +134,6 @@ def partition_bounds(raw: DataFrame) -> DataFrame:
     )
 
 
-def distinct_positions(raw: DataFrame) -> DataFrame:
-    """Distinct (topic, partition, offset) held in the message table."""
-    return raw.select("topic", "partition", "offset").distinct()
-
-
 def offset_bitmaps(raw: DataFrame) -> DataFrame:
     """Stored offsets as bitmaps: one row per (topic, partition, bucket of 32768 offsets).
 

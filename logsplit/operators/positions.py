@@ -28,19 +28,21 @@ def dedup_positions(raw: DataFrame) -> DataFrame:
 def resent_payloads(raw: DataFrame) -> DataFrame:
     """Payloads (exact value text) found at more than one position of a topic.
 
-    A first pass groups on a 64-bit hash of the value, so that only hashes and
-    positions cross the network; only values whose hash repeats are grouped
-    on their full text, which also separates hash collisions.
+    A first pass groups on a 64-bit hash of the value with the smallest and
+    largest position: copies of one position are identical, so a payload sits
+    at several positions exactly when those differ. Both aggregate map-side
+    and only hashes and positions cross the network. Only rows of repeated
+    hashes are then grouped on their full text, which also separates hash
+    collisions.
     """
     rows = raw.where(F.col("value").isNotNull()).select(
         *POSITION, "value", "timestamp", F.xxhash64("value").alias("_h")
     )
+    position = F.struct("partition", "offset")
     repeated = (
-        rows.select("topic", "_h", "partition", "offset")
-        .distinct()
-        .groupBy("topic", "_h")
-        .agg(F.count("*").alias("_n"))
-        .where(F.col("_n") > 1)
+        rows.groupBy("topic", "_h")
+        .agg(F.min(position).alias("_first"), F.max(position).alias("_last"))
+        .where(F.col("_first") != F.col("_last"))
         .select("topic", "_h")
     )
     candidates = rows.join(repeated, ["topic", "_h"], "left_semi")
