@@ -115,13 +115,16 @@ _PAGE_CTX = "brand, page_id, last_page_id, page_item, page_item_type, during_tim
 VALIDATION_REASONS_SQL = RECORDS + 'SELECT "partition", "offset", reason FROM p'
 
 SECTION_FLAGS_SQL = RECORDS + """
-SELECT "partition", "offset", err_present, common_present, page_present, start_present,
-       CAST(json_array_length(displays_arr) AS INTEGER), CAST(json_array_length(actions_arr) AS INTEGER)
+SELECT "partition", "offset", err_present AS has_err, common_present AS has_common,
+       page_present AS has_page, start_present AS has_start,
+       CAST(json_array_length(displays_arr) AS INTEGER) AS n_displays,
+       CAST(json_array_length(actions_arr) AS INTEGER) AS n_actions
 FROM p WHERE is_obj
 """
 
 COERCED_FIELDS_SQL = RECORDS + """
-SELECT "partition", "offset", user_id, is_new, ts, CASE WHEN page_present THEN during_time END FROM product
+SELECT "partition", "offset", user_id, is_new, ts, CASE WHEN page_present THEN during_time END AS during_time
+FROM product
 """
 
 REJECTED_MESSAGES_SQL = RECORDS + """
@@ -166,8 +169,10 @@ FROM product WHERE start_present
 FANOUT_SQL = RECORDS + """
 SELECT "partition", "offset",
   CASE WHEN NOT err_present AND page_present THEN 1 ELSE 0 END AS page,
-  CAST(CASE WHEN NOT err_present AND page_present THEN coalesce(json_array_length(displays_arr), 0) ELSE 0 END AS INTEGER),
-  CAST(CASE WHEN NOT err_present AND page_present THEN coalesce(json_array_length(actions_arr), 0) ELSE 0 END AS INTEGER),
+  CAST(CASE WHEN NOT err_present AND page_present THEN coalesce(json_array_length(displays_arr), 0) ELSE 0 END
+       AS INTEGER) AS display,
+  CAST(CASE WHEN NOT err_present AND page_present THEN coalesce(json_array_length(actions_arr), 0) ELSE 0 END
+       AS INTEGER) AS action,
   CASE WHEN NOT err_present AND start_present THEN 1 ELSE 0 END AS start,
   CASE WHEN err_present THEN 1 ELSE 0 END AS error
 FROM p WHERE reason IS NULL
@@ -191,21 +196,26 @@ FROM p WHERE reason IS NOT NULL GROUP BY "partition", reason
 """
 
 SECTION_MIX_SQL = RECORDS + """
-SELECT err_present, common_present, page_present, start_present,
-       displays_arr IS NOT NULL, actions_arr IS NOT NULL, count(*) AS messages
+SELECT err_present AS has_err, common_present AS has_common, page_present AS has_page,
+       start_present AS has_start, displays_arr IS NOT NULL AS has_displays,
+       actions_arr IS NOT NULL AS has_actions, count(*) AS messages
 FROM p WHERE is_obj GROUP BY ALL
 """
 
 RECONCILE_SQL = RECORDS + """
 SELECT "partition", count(*) AS messages,
-  sum(CASE WHEN reason IS NOT NULL THEN 1 ELSE 0 END) AS rejected,
-  sum(CASE WHEN reason IS NULL AND err_present THEN 1 ELSE 0 END) AS errors,
-  sum(CASE WHEN reason IS NULL AND NOT err_present AND NOT page_present AND NOT start_present THEN 1 ELSE 0 END),
-  sum(CASE WHEN reason IS NULL AND NOT err_present AND (page_present OR start_present) THEN 1 ELSE 0 END),
-  sum(CASE WHEN reason IS NULL AND NOT err_present AND page_present THEN 1 ELSE 0 END),
-  sum(CASE WHEN reason IS NULL AND NOT err_present AND page_present THEN coalesce(json_array_length(displays_arr), 0) ELSE 0 END),
-  sum(CASE WHEN reason IS NULL AND NOT err_present AND page_present THEN coalesce(json_array_length(actions_arr), 0) ELSE 0 END),
-  sum(CASE WHEN reason IS NULL AND NOT err_present AND start_present THEN 1 ELSE 0 END)
+  CAST(sum(CASE WHEN reason IS NOT NULL THEN 1 ELSE 0 END) AS BIGINT) AS rejected,
+  CAST(sum(CASE WHEN reason IS NULL AND err_present THEN 1 ELSE 0 END) AS BIGINT) AS errors,
+  CAST(sum(CASE WHEN reason IS NULL AND NOT err_present AND NOT page_present AND NOT start_present
+                THEN 1 ELSE 0 END) AS BIGINT) AS silent,
+  CAST(sum(CASE WHEN reason IS NULL AND NOT err_present AND (page_present OR start_present)
+                THEN 1 ELSE 0 END) AS BIGINT) AS productive,
+  CAST(sum(CASE WHEN reason IS NULL AND NOT err_present AND page_present THEN 1 ELSE 0 END) AS BIGINT) AS pages,
+  CAST(sum(CASE WHEN reason IS NULL AND NOT err_present AND page_present
+                THEN coalesce(json_array_length(displays_arr), 0) ELSE 0 END) AS BIGINT) AS displays,
+  CAST(sum(CASE WHEN reason IS NULL AND NOT err_present AND page_present
+                THEN coalesce(json_array_length(actions_arr), 0) ELSE 0 END) AS BIGINT) AS actions,
+  CAST(sum(CASE WHEN reason IS NULL AND NOT err_present AND start_present THEN 1 ELSE 0 END) AS BIGINT) AS starts
 FROM p GROUP BY "partition"
 """
 
@@ -226,56 +236,65 @@ FROM p WHERE reason IS NULL AND err_present GROUP BY ALL
 
 IMPRESSIONS_PER_ITEM_SQL = _over(
     _DISPLAYS,
-    "SELECT display_item_type, display_item, count(*), count(DISTINCT mid), count(DISTINCT page_id) "
+    "SELECT display_item_type, display_item, count(*) AS impressions, count(DISTINCT mid) AS devices, "
+    "count(DISTINCT page_id) AS pages "
     "FROM rows_ GROUP BY ALL",
 )
 
 ACTIONS_PER_ITEM_SQL = _over(
     _ACTIONS,
-    "SELECT action_id, action_item_type, action_item, count(*), count(DISTINCT mid), min(action_ts), "
-    "max(action_ts) FROM rows_ GROUP BY ALL",
+    "SELECT action_id, action_item_type, action_item, count(*) AS actions, count(DISTINCT mid) AS devices, "
+    "min(action_ts) AS first_action_ts, max(action_ts) AS last_action_ts FROM rows_ GROUP BY ALL",
 )
 
 PAGE_TRANSITIONS_SQL = RECORDS + """
-SELECT last_page_id, page_id, count(*), count(DISTINCT mid), sum(during_time)
+SELECT last_page_id, page_id, count(*) AS views, count(DISTINCT mid) AS devices,
+       CAST(sum(during_time) AS BIGINT) AS total_during_time
 FROM product WHERE page_present GROUP BY ALL
 """
 
 DWELL_BY_PAGE_SQL = RECORDS + """
-SELECT page_id, count(*), sum(during_time), sum(during_time) / count(*), max(during_time)
+SELECT page_id, count(*) AS views, CAST(sum(during_time) AS BIGINT) AS total_during_time,
+       sum(during_time) / count(*) AS avg_during_time, max(during_time) AS max_during_time
 FROM product WHERE page_present GROUP BY ALL
 """
 
 DAILY_ACTIVE_DEVICES_SQL = RECORDS + """
 SELECT CAST(make_timestamp(CAST(floor(ts / 86400000) * 86400000000 AS BIGINT)) AS DATE) AS event_date,
-       count(DISTINCT mid), count(DISTINCT user_id), count(DISTINCT CASE WHEN is_new = '1' THEN mid END)
+       count(DISTINCT mid) AS devices, count(DISTINCT user_id) AS users,
+       count(DISTINCT CASE WHEN is_new = '1' THEN mid END) AS new_devices
 FROM product GROUP BY ALL
 """
 
 START_LOAD_TIME_SQL = RECORDS + """
-SELECT version_code, operate_system, count(*), avg(loading_time_ms), max(loading_time_ms)
+SELECT version_code, operate_system, count(*) AS starts, avg(loading_time_ms) AS avg_loading_time_ms,
+       max(loading_time_ms) AS max_loading_time_ms
 FROM product WHERE start_present GROUP BY ALL
 """
 
 ERROR_RATE_BY_VERSION_SQL = RECORDS + f"""
-SELECT {_text('common_obj', 'vc')} AS version_code, count(*),
-       sum(CASE WHEN err_present THEN 1 ELSE 0 END),
-       sum(CASE WHEN err_present THEN 1 ELSE 0 END) / count(*)
+SELECT {_text('common_obj', 'vc')} AS version_code, count(*) AS records,
+       CAST(sum(CASE WHEN err_present THEN 1 ELSE 0 END) AS BIGINT) AS error_records,
+       sum(CASE WHEN err_present THEN 1 ELSE 0 END) / count(*) AS error_rate
 FROM p WHERE reason IS NULL GROUP BY ALL
 """
 
 OPEN_AD_SKIP_SQL = RECORDS + """
-SELECT open_ad_id, count(*), sum(CASE WHEN open_ad_skip_ms > 0 THEN 1 ELSE 0 END),
-       sum(CASE WHEN open_ad_skip_ms > 0 THEN 1 ELSE 0 END) / count(*), avg(open_ad_ms)
+SELECT open_ad_id, count(*) AS starts, CAST(sum(CASE WHEN open_ad_skip_ms > 0 THEN 1 ELSE 0 END) AS BIGINT) AS skipped,
+       sum(CASE WHEN open_ad_skip_ms > 0 THEN 1 ELSE 0 END) / count(*) AS skip_rate,
+       avg(open_ad_ms) AS avg_open_ad_ms
 FROM product WHERE start_present GROUP BY ALL
 """
 
 DEVICE_PROFILE_SQL = RECORDS + """
-SELECT mid, min(ts), max(ts), count(*),
-  arg_max_null(user_id, (ts, "offset", "partition")), arg_max_null(brand, (ts, "offset", "partition")),
-  arg_max_null(model, (ts, "offset", "partition")), arg_max_null(operate_system, (ts, "offset", "partition")),
-  arg_max_null(version_code, (ts, "offset", "partition")), arg_max_null(channel, (ts, "offset", "partition")),
-  arg_max_null(province_id, (ts, "offset", "partition"))
+SELECT mid, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS records,
+  arg_max_null(user_id, (ts, "offset", "partition")) AS user_id,
+  arg_max_null(brand, (ts, "offset", "partition")) AS brand,
+  arg_max_null(model, (ts, "offset", "partition")) AS model,
+  arg_max_null(operate_system, (ts, "offset", "partition")) AS operate_system,
+  arg_max_null(version_code, (ts, "offset", "partition")) AS version_code,
+  arg_max_null(channel, (ts, "offset", "partition")) AS channel,
+  arg_max_null(province_id, (ts, "offset", "partition")) AS province_id
 FROM product WHERE mid IS NOT NULL GROUP BY mid
 """
 
@@ -288,7 +307,7 @@ k AS (
     FROM p WHERE is_obj AND json_type(doc, '$.page') = 'OBJECT'
   UNION ALL SELECT 'start', unnest(list_distinct(json_keys(json_extract(doc, '$.start'))))
     FROM p WHERE is_obj AND json_type(doc, '$.start') = 'OBJECT')
-SELECT place, key_name, count(*) FROM k
+SELECT place, key_name, count(*) AS messages FROM k
 WHERE NOT (
   (place = 'top' AND key_name IN ('err', 'common', 'page', 'displays', 'actions', 'start', 'ts'))
   OR (place = 'common' AND key_name IN ('ar', 'uid', 'ch', 'os', 'is_new', 'md', 'mid', 'vc', 'ba'))
