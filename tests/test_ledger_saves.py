@@ -105,3 +105,31 @@ def test_positions_as_of(spark):
     assert [(r.partition, r.until_offset, r.commit_seq) for r in got] == [(0, 5, 1)]
     late = L.positions_as_of(ledger, "t", "g", datetime.datetime(2027, 1, 1))
     assert _positions(late) == _positions(L.load_offsets(ledger, "t", "g"))
+
+
+def test_kafka_starting_offsets_cover_every_partition(spark, sf_mid):
+    from logsplit.sources import tables
+    from logsplit.streaming.kafka import kafka_starting_offsets
+
+    import json
+
+    text = kafka_starting_offsets(
+        tables.offset_ledger(spark, sf_mid), tables.channels(spark, sf_mid), "app_log_canary", "log_splitter_canary"
+    )
+    spec = json.loads(text)["app_log_canary"]
+    assert sorted(spec) == ["0", "1", "2"]
+    stored = {r.partition: r.until_offset for r in L.load_offsets(
+        tables.offset_ledger(spark, sf_mid), "app_log_canary", "log_splitter_canary").collect()}
+    for p, offset in spec.items():
+        assert offset == stored.get(int(p), -2)
+
+
+def test_kafka_sink_settings():
+    from logsplit.sources.sinks import KafkaMessageSink
+
+    sink = KafkaMessageSink("b:9092")
+    assert sink.options == {
+        "kafka.bootstrap.servers": "b:9092",
+        "kafka.acks": "all",
+        "kafka.enable.idempotence": "true",
+    }
