@@ -11,10 +11,18 @@ an envelope DataFrame (``topic, partition, offset, key, value`` and optionally
   top-level ``ts`` text.
 
 Every later output is a projection of these records, so the JSON text is
-parsed once per message no matter how many outputs read it. The parse sits
-behind a generator, which keeps Catalyst from copying it into pushed-down
+decoded once per message no matter how many outputs read it. A message of the
+usual shape takes one parse of its whole text; only a message in a lenient
+shape (a section given as a string holding JSON, a section or element of
+another type, broken text) is decoded again section by section. The parses sit
+behind generators, which keep Catalyst from copying them into pushed-down
 filters.
 
+The two ways give the same record for every message both can read, with one
+exception. A number beyond the range of a double, read as a string leaf, is
+``"Infinity"`` (quoted) in the single parse and ``Infinity`` section by
+section.
+
 Validation rules, first that applies:
 
 1. ``malformed_json``: value null, not JSON, or not an object at the root.
@@ -94,6 +102,28 @@ def _strip(parsed: Column, keys: list[str]) -> Column:
     )
 
 
+def _leaves(keys: list[str]) -> str:
+    return ", ".join(f"`{k}` STRING" for k in keys)
+
+
+# The whole record in one parse: objects as structs, arrays of objects as
+# arrays of structs, every leaf as text. A record of any other shape (a section
+# given as a string, an element that is not an object, broken text) sets the
+# corrupt-record field and is decoded section by section instead.
+_WHOLE_SCHEMA = ", ".join(
+    [
+        "`err` STRING",
+        f"`common` STRUCT<{_leaves(COMMON_KEYS)}>",
+        f"`page` STRUCT<{_leaves(PAGE_KEYS)}>",
+        f"`displays` ARRAY<STRUCT<{_leaves(DISPLAY_KEYS)}>>",
+        f"`actions` ARRAY<STRUCT<{_leaves(ACTION_KEYS)}>>",
+        f"`start` STRUCT<{_leaves(START_KEYS)}>",
+        "`ts` STRING",
+        f"`{CORRUPT}` STRING",
+    ]
+)
+
+
 def spread(messages: DataFrame) -> DataFrame:
     """Give the CPU-heavy parse at least one task per core.
 
@@ -109,50 +139,87 @@ def spread(messages: DataFrame) -> DataFrame:
     return messages.repartition(cores)
 
 
-def decode_records(messages: DataFrame) -> DataFrame:
-    """Parse each message into a record with its validation reason.
-
-    The input's columns are kept; the columns of ``RECORD_COLUMNS`` are added.
-    Three steps: the top-level parse behind a generator; the section parses
-    as plain columns of one projection, where Spark evaluates each parse once;
-    the derived record behind a second generator, so that filters on the
-    record are not pushed down into copies of the parses.
-    """
-    keep = [F.col(f"`{c}`") for c in messages.columns]
-    parsed_top = spread(messages).select(
-        *keep, F.explode(F.array(F.from_json(F.col("value"), _TOP_SCHEMA))).alias("_top")
+def _count(items: Column) -> Column:
+    return F.when(items.isNotNull(), F.size(items))
+
+
+def _reason(
+    malformed: Column,
+    err_is_object: Column,
+    has_err: Column,
+    has_common: Column,
+    bad_section: Column,
+    ts_text: Column,
+    has_page: Column,
+    page: Column,
+    actions: Column,
+    has_start: Column,
+    start: Column,
+) -> Column:
+    """The first validation rule a record breaks, or null."""
+    bad_number = (
+        not_a_number(ts_text)
+        | (has_page & not_a_number(page.getField("during_time")))
+        | (
+            has_page
+            & F.coalesce(F.exists(actions, lambda a: not_a_number(a.getField("ts"))), F.lit(False))
+        )
+    )
+    for key in START_LONG_KEYS:
+        bad_number = bad_number | (has_start & not_a_number(start.getField(key)))
+    return (
+        F.when(malformed, F.lit("malformed_json"))
+        .when(has_err, F.when(~err_is_object, F.lit("bad_section")))
+        .when(~has_common, F.lit("missing_common"))
+        .when(bad_section, F.lit("bad_section"))
+        .when(bad_number, F.lit("bad_number"))
     )
-    top = F.col("_top")
 
-    err_text = _section(top, "err")
-    common_text = _section(top, "common")
-    page_text = _section(top, "page")
-    start_text = _section(top, "start")
-    displays_text = _section(top, "displays")
-    actions_text = _section(top, "actions")
 
-    display_texts, displays = _elements(displays_text, DISPLAY_KEYS)
-    action_texts, actions = _elements(actions_text, ACTION_KEYS)
-    sections = parsed_top.select(
-        *keep,
-        (top.isNull() | top.getField(CORRUPT).isNotNull()).alias("_malformed"),
-        err_text.alias("_err_text"),
-        common_text.isNotNull().alias("_has_common"),
-        page_text.isNotNull().alias("_has_page"),
-        start_text.isNotNull().alias("_has_start"),
-        displays_text.isNotNull().alias("_has_displays"),
-        actions_text.isNotNull().alias("_has_actions"),
-        top.getField("ts").alias("_ts_text"),
-        parse_object(err_text, []).alias("_err_parsed"),
-        parse_object(common_text, COMMON_KEYS).alias("_common"),
-        parse_object(page_text, PAGE_KEYS).alias("_page"),
-        parse_object(start_text, START_KEYS).alias("_start"),
-        display_texts.alias("_display_texts"),
-        displays.alias("_displays"),
-        action_texts.alias("_action_texts"),
-        actions.alias("_actions"),
+def _whole_record(whole: Column) -> Column:
+    """The record of a message whose single parse succeeded."""
+    err_text = _section(whole, "err")
+    has_err = err_text.isNotNull()
+    common, page, start = whole.getField("common"), whole.getField("page"), whole.getField("start")
+    displays, actions = whole.getField("displays"), whole.getField("actions")
+    has_common, has_page, has_start = common.isNotNull(), page.isNotNull(), start.isNotNull()
+    # Every element parsed as an object; only a null element is out of shape.
+    null_element = F.coalesce(F.exists(displays, lambda d: d.isNull()), F.lit(False)) | F.coalesce(
+        F.exists(actions, lambda a: a.isNull()), F.lit(False)
+    )
+    reason = _reason(
+        malformed=F.lit(False),
+        err_is_object=is_object(parse_object(err_text, [])),
+        has_err=has_err,
+        has_common=has_common,
+        bad_section=has_page & null_element,
+        ts_text=whole.getField("ts"),
+        has_page=has_page,
+        page=page,
+        actions=actions,
+        has_start=has_start,
+        start=start,
+    )
+    return F.struct(
+        reason.alias("reason"),
+        has_err.alias("has_err"),
+        has_common.alias("has_common"),
+        has_page.alias("has_page"),
+        has_start.alias("has_start"),
+        _count(displays).alias("n_displays"),
+        _count(actions).alias("n_actions"),
+        err_text.alias("err"),
+        whole.getField("ts").alias("ts_text"),
+        common.alias("common"),
+        page.alias("page"),
+        start.alias("start"),
+        displays.alias("displays"),
+        actions.alias("actions"),
     )
 
+
+def _text_record() -> Column:
+    """The record of a message decoded section by section (see ``_text_sections``)."""
     malformed = F.col("_malformed")
     err_text = F.col("_err_text")
     has_err = err_text.isNotNull()
@@ -174,36 +241,27 @@ def decode_records(messages: DataFrame) -> DataFrame:
         | (has_page & bad_array(display_texts, displays, F.col("_has_displays")))
         | (has_page & bad_array(action_texts, actions, F.col("_has_actions")))
     )
-    bad_number = (
-        not_a_number(ts_text)
-        | (has_page & not_a_number(page.getField("during_time")))
-        | (
-            has_page
-            & F.coalesce(F.exists(actions, lambda a: not_a_number(a.getField("ts"))), F.lit(False))
-        )
+    reason = _reason(
+        malformed=malformed,
+        err_is_object=is_object(F.col("_err_parsed")),
+        has_err=has_err,
+        has_common=has_common,
+        bad_section=bad_section,
+        ts_text=ts_text,
+        has_page=has_page,
+        page=page,
+        actions=actions,
+        has_start=has_start,
+        start=start,
     )
-    for key in START_LONG_KEYS:
-        bad_number = bad_number | (has_start & not_a_number(start.getField(key)))
-
-    reason = (
-        F.when(malformed, F.lit("malformed_json"))
-        .when(has_err, F.when(~is_object(F.col("_err_parsed")), F.lit("bad_section")))
-        .when(~has_common, F.lit("missing_common"))
-        .when(bad_section, F.lit("bad_section"))
-        .when(bad_number, F.lit("bad_number"))
-    )
-
-    def count(texts: Column) -> Column:
-        return F.when(texts.isNotNull(), F.size(texts))
-
-    record = F.struct(
+    return F.struct(
         reason.alias("reason"),
         F.when(~malformed, has_err).alias("has_err"),
         F.when(~malformed, has_common).alias("has_common"),
         F.when(~malformed, has_page).alias("has_page"),
         F.when(~malformed, has_start).alias("has_start"),
-        count(display_texts).alias("n_displays"),
-        count(action_texts).alias("n_actions"),
+        _count(display_texts).alias("n_displays"),
+        _count(action_texts).alias("n_actions"),
         err_text.alias("err"),
         ts_text.alias("ts_text"),
         _strip(common, COMMON_KEYS).alias("common"),
@@ -212,6 +270,71 @@ def decode_records(messages: DataFrame) -> DataFrame:
         F.transform(displays, lambda p: _strip(p, DISPLAY_KEYS)).alias("displays"),
         F.transform(actions, lambda p: _strip(p, ACTION_KEYS)).alias("actions"),
     )
+
+
+def _text_sections(top: Column) -> list[Column]:
+    """Sections parsed one by one from the top-level texts in ``top``."""
+    err_text = _section(top, "err")
+    common_text = _section(top, "common")
+    page_text = _section(top, "page")
+    start_text = _section(top, "start")
+    displays_text = _section(top, "displays")
+    actions_text = _section(top, "actions")
+    display_texts, displays = _elements(displays_text, DISPLAY_KEYS)
+    action_texts, actions = _elements(actions_text, ACTION_KEYS)
+    return [
+        (top.isNull() | top.getField(CORRUPT).isNotNull()).alias("_malformed"),
+        err_text.alias("_err_text"),
+        common_text.isNotNull().alias("_has_common"),
+        page_text.isNotNull().alias("_has_page"),
+        start_text.isNotNull().alias("_has_start"),
+        displays_text.isNotNull().alias("_has_displays"),
+        actions_text.isNotNull().alias("_has_actions"),
+        top.getField("ts").alias("_ts_text"),
+        parse_object(err_text, []).alias("_err_parsed"),
+        parse_object(common_text, COMMON_KEYS).alias("_common"),
+        parse_object(page_text, PAGE_KEYS).alias("_page"),
+        parse_object(start_text, START_KEYS).alias("_start"),
+        display_texts.alias("_display_texts"),
+        displays.alias("_displays"),
+        action_texts.alias("_action_texts"),
+        actions.alias("_actions"),
+    ]
+
+
+def decode_records(messages: DataFrame, single_parse: bool = True) -> DataFrame:
+    """Parse each message into a record with its validation reason.
+
+    The input's columns are kept; the columns of ``RECORD_COLUMNS`` are added.
+
+    Most messages are decoded by one parse of the whole text into structs of
+    text leaves. A message that parse cannot take whole (a section given as a
+    string, a section or element of another shape, broken text) is decoded
+    section by section: the top-level keys as texts, then each section from
+    its text, which applies the lenient rules. Both give the same record for a
+    message that both can read; ``single_parse=False`` sends every message
+    the section-by-section way.
+
+    Each step sits in its own projection behind a generator, so that Spark
+    evaluates each parse once per message and does not copy a parse into a
+    pushed-down filter. The section-by-section parses are null, and cost
+    nothing, for messages the single parse took whole.
+    """
+    keep = [F.col(f"`{c}`") for c in messages.columns]
+    text = F.col("value") if single_parse else F.lit(None).cast("string")
+    single = F.from_json(text, _WHOLE_SCHEMA)
+    parsed_whole = spread(messages).select(*keep, F.explode(F.array(single)).alias("_whole"))
+
+    whole = F.col("_whole")
+    is_whole = whole.isNotNull() & whole.getField(CORRUPT).isNull()
+    parsed_top = parsed_whole.select(
+        *keep,
+        whole,
+        is_whole.alias("_is_whole"),
+        F.explode(F.array(F.when(~is_whole, F.from_json(F.col("value"), _TOP_SCHEMA)))).alias("_top"),
+    )
+    sections = parsed_top.select(*keep, "_whole", "_is_whole", *_text_sections(F.col("_top")))
+    record = F.when(F.col("_is_whole"), _whole_record(whole)).otherwise(_text_record())
     return sections.select(*keep, F.explode(F.array(record)).alias("_rec")).select(
         *keep, *[F.col(f"_rec.{c}").alias(c) for c in RECORD_COLUMNS]
     )

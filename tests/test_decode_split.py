@@ -204,3 +204,60 @@ def test_fanout_never_multiplies(spark):
     r = split.fanout_counts(records).collect()[0]
     assert (r.page, r.display, r.action, r.start, r.error) == (1, 3, 2, 1, 0)
     assert encode.routed_messages(records).count() == 7
+
+
+# Made-up messages in lenient, odd or broken shapes, each a case where the
+# single parse of the whole text and the section-by-section parse could part.
+LENIENT_SHAPES = [
+    GOLDEN,
+    '{"common":{"mid":"m1","ar":1.50},"page":{"page_id":"home","during_time":"7.9"},"ts":12345678901234567890123}',
+    '{"common":{"mid":"m1"},"page":{"page_id":"x","item":{"a":[1,2]}},"ts":1}',
+    '{"common":{"mid":"m\\u00e9\\n\\"q"},"start":{"entry":"icon","loading_time":"12.9"},"ts":"5"}',
+    '{"common":"","page":{"page_id":"a"},"ts":1}',
+    '{"common":{"mid":"m"},"page":"","ts":1}',
+    '{"common":{"mid":"m"},"page":{"page_id":"a"},"displays":[null,{"item":"1"}],"ts":1}',
+    '{"common":{"mid":"m"},"page":{"page_id":"a"},"displays":[],"actions":[{"ts":"x"}],"ts":1}',
+    '{"common":{"mid":"m"},"common":{"mid":"n"},"page":{"page_id":"a"},"ts":1}',
+    '{"common":"{\\"mid\\":\\"s\\"}","page":{"page_id":"a"},"ts":1}',
+    '{"common":{"mid":"m"},"displays":5,"ts":1}',
+    '{"common":{"mid":"m"},"page":{"page_id":"a"},"displays":"[{\\"item\\":1}]","ts":1}',
+    '{"err":{"error_code":1,"msg":"x"},"ts":1}',
+    '{"err":"{\\"error_code\\":2}","ts":1}',
+    '{"err":"oops","ts":1}',
+    '{"err":5,"ts":1}',
+    '{"err":"","common":{"mid":"m"},"ts":1}',
+    '{"common":{},"page":{},"ts":""}',
+    '{"common":{"mid":"m"},"ts":1} trailing',
+    "[1,2]",
+    '"str"',
+    "null",
+    "",
+    None,
+    "{}",
+    '{"common":null}',
+    '{"common":{"mid":"m"},"start":{"loading_time":true},"ts":1}',
+    '{"common":{"mid":"m"},"start":[],"ts":1}',
+    '{"common":{"mid":"m"},"page":{"page_id":"a"},"actions":[{"ts":1.7},{"ts":-2.5}],"ts":-0.0}',
+    '{"common":{"mid":"m","_corrupt_record":"x"},"ts":1}',
+    '{"common":{"mid":"m"},"ts":1,"_corrupt_record":"y"}',
+]
+
+
+def _same_records(one, other):
+    return one.exceptAll(other).count() == 0 and other.exceptAll(one).count() == 0
+
+
+def test_single_parse_matches_section_by_section(spark):
+    messages = envelope_of(spark, LENIENT_SHAPES)
+    assert _same_records(
+        decode.decode_records(messages), decode.decode_records(messages, single_parse=False)
+    )
+
+
+def test_single_parse_matches_on_odd_tables(spark, odd_dir):
+    from logsplit.sources import tables
+
+    messages = tables.raw_log(spark, odd_dir)
+    assert _same_records(
+        decode.decode_records(messages), decode.decode_records(messages, single_parse=False)
+    )
