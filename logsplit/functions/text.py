@@ -22,7 +22,10 @@ def _keyword_udf():
 
         return texts.map(one, na_action="ignore")
 
-    return F.pandas_udf(normalize, T.StringType())
+    # The function is deterministic; marking it otherwise keeps the optimizer
+    # from copying its call into filters it infers across a join, where it
+    # would run once per row instead of once per distinct text.
+    return F.pandas_udf(normalize, T.StringType()).asNondeterministic()
 
 
 def normalize_keyword(text: Column) -> Column:

@@ -281,25 +281,33 @@ def open_ad_skip_rate(starts: DataFrame) -> DataFrame:
 def search_keyword_counts(pages: DataFrame) -> DataFrame:
     """Searches per normalized keyword, with raw spellings and distinct devices.
 
-    Rows are first reduced to one per (raw text, device); the Unicode
-    normalization then runs once per distinct raw text, not once per search.
+    Rows are first reduced to one per (raw text, device) pair. The distinct
+    texts, with their search counts, are an aggregate of those pairs, and the
+    Unicode normalization runs once per distinct text, not once per search.
+    Searches and spellings per keyword come from the texts; devices come from
+    the pairs joined to their keyword. Both branches read the same shuffle of
+    the pairs, so the logs are decoded once.
     """
     searches = pages.where(
         (F.col("page_item_type") == F.lit("keyword")) & F.col("page_item").isNotNull()
     )
     per_form = searches.groupBy("page_item", "mid").agg(F.count("*").alias("_n"))
-    forms = per_form.select("page_item").distinct()
-    keywords = forms.select("page_item", normalize_keyword(F.col("page_item")).alias("keyword"))
-    return (
-        per_form.join(keywords, "page_item")
+    forms = (
+        per_form.groupBy("page_item")
+        .agg(F.sum("_n").alias("_form_searches"))
+        .withColumn("keyword", normalize_keyword(F.col("page_item")))
         .where(F.col("keyword") != F.lit(""))
+    )
+    per_keyword = forms.groupBy("keyword").agg(
+        F.sum("_form_searches").alias("searches"),
+        F.count("*").alias("raw_forms"),
+    )
+    devices = (
+        per_form.join(forms.select("page_item", "keyword"), "page_item")
         .groupBy("keyword")
-        .agg(
-            F.sum("_n").alias("searches"),
-            F.count_distinct("page_item").alias("raw_forms"),
-            F.count_distinct("mid").alias("devices"),
-        )
+        .agg(F.count_distinct("mid").alias("devices"))
     )
+    return per_keyword.join(devices, "keyword").select("keyword", "searches", "raw_forms", "devices")
 
 
 def device_sessions(pages: DataFrame, gap_ms: int = SESSION_GAP_MS, bucket_ms: int = SESSION_BUCKET_MS) -> DataFrame:

@@ -109,6 +109,15 @@ def test_keyword_forms_collapse(spark):
     assert got == {"café press": (3, 3), "straße": (1, 1), "strasse": (1, 1)}
 
 
+def test_keyword_devices_ignore_null_devices(spark):
+    # Made-up searches: one keyword only ever searched without a device id.
+    rows = [(None, "p", "Tea Cup", "keyword"), (None, "p", "tea cup", "keyword"), ("m1", "p", "mug", "keyword"),
+            ("m1", "p", "mug", "keyword"), ("m2", "p", "MUG", "keyword"), ("m3", "p", "mug", "sku_id")]
+    df = spark.createDataFrame(rows, "mid string, page_id string, page_item string, page_item_type string")
+    got = {tuple(r) for r in R.search_keyword_counts(df).collect()}
+    assert got == {("tea cup", 2, 2, 0), ("mug", 3, 2, 2)}
+
+
 def test_profile_merge_equals_one_run(spark, sf_mid):
     context = report_jobs.context_with_positions(spark, sf_mid)
     cut = context.approxQuantile("ts", [0.5], 0.0)[0]
