@@ -89,9 +89,31 @@ def all_output_rows(records: DataFrame) -> DataFrame:
     return records.select(F.inline(F.concat(*[F.coalesce(p, empty) for p in parts])))
 
 
+_WRITERS_CONF = "spark.sql.maxConcurrentOutputFileWriters"
+
+
 def write_outputs(records: DataFrame, out_dir: str) -> None:
-    """Write all six outputs in one pass, replacing an earlier backfill in ``out_dir``."""
-    all_output_rows(records).write.mode("overwrite").partitionBy("output").parquet(out_dir)
+    """Write all six outputs in one pass, replacing an earlier backfill in ``out_dir``.
+
+    The outputs are a fixed six, so each write task may keep one open file
+    per output instead of sorting its rows by ``output`` first; a large task
+    then streams its rows straight out rather than spilling a sort. The
+    session setting is raised to six for this write only, and a higher value
+    already set is kept.
+    """
+    spark = records.sparkSession
+    before = spark.conf.get(_WRITERS_CONF, None)
+    raise_writers = int(before or 0) < len(BACKFILL_OUTPUTS)
+    if raise_writers:
+        spark.conf.set(_WRITERS_CONF, str(len(BACKFILL_OUTPUTS)))
+    try:
+        all_output_rows(records).write.mode("overwrite").partitionBy("output").parquet(out_dir)
+    finally:
+        if raise_writers:
+            if before is None:
+                spark.conf.unset(_WRITERS_CONF)
+            else:
+                spark.conf.set(_WRITERS_CONF, before)
 
 
 def read_output(spark: SparkSession, out_dir: str, name: str) -> DataFrame:

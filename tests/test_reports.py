@@ -148,6 +148,26 @@ def test_backfill_counts_equal_queries(spark, sf_small, scratch):
     assert again == want
 
 
+def test_backfill_keeps_the_writer_setting(spark, sf_small, scratch):
+    key = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(key, None)
+    try:
+        spark.conf.set(key, "2")
+        got = {r.output: r.rows for r in backfill.backfill_log_split(spark, sf_small, scratch + "/low").collect()}
+        assert spark.conf.get(key) == "2"
+        spark.conf.set(key, "0")
+        sorted_write = {r.output: r.rows for r in backfill.backfill_log_split(spark, sf_small, scratch + "/sorted").collect()}
+        assert spark.conf.get(key) == "0"
+        assert got == sorted_write
+        page = Counter(map(tuple, backfill.read_output(spark, scratch + "/low", "page").collect()))
+        assert page == Counter(map(tuple, backfill.read_output(spark, scratch + "/sorted", "page").collect()))
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 def test_written_topics_read_back_once(spark, sf_small):
     got = Counter(tuple(r) for r in publish.write_topic(spark, sf_small).collect())
     want = Counter((r.topic, None, r.value) for r in split_jobs.route_logs(spark, sf_small).collect())
