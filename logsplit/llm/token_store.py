@@ -36,7 +36,7 @@ from tokenizers import Tokenizer
 
 from logsplit.llm.rows import add_columns, texts, written
 
-CACHED_PIECES = 1_000_000
+CACHED_PIECES = 700_000
 
 _AFTER_VISIBLE = re.compile(r"(?<=\S) ")
 #: How byte-level BPE vocabularies of this family cut a text into words.
@@ -65,7 +65,8 @@ class PieceEncoder:
         tokenizer = Tokenizer.from_str(tokenizer_json)
         self._model = tokenizer.model
         self._bytes = [bytes(x) for x in np.arange(tokenizer.get_vocab_size(), dtype=width)[:, None]]
-        self._known: dict[str, bytes] = {"": b""}
+        self._known: dict[str, bytes] = {}  # by what follows a space
+        self._words: dict[str, bytes] = {}
 
     @classmethod
     def of(cls, tokenizer_json: str, width: str) -> PieceEncoder:
@@ -78,40 +79,31 @@ class PieceEncoder:
         """The text's ids as integers of the numpy type ``width``."""
         if not text:
             return b""
-        parts = text.split(" ")
-        parts[1:] = map(" ".__add__, parts[1:])
+        first, *parts = text.split(" ")
         found = list(map(self._known.get, parts))
         if None in found:
             new = [at for at, ids in enumerate(found) if ids is None]
-            if any(parts[at][1:2].isspace() or parts[at] == " " for at in new):
+            if any(not parts[at] or parts[at][0].isspace() for at in new):
                 # White space beside the cut: a word could span it, so cut after visible characters only.
-                first, *rest = _AFTER_VISIBLE.split(text)
-                return b"".join([self._piece(part) for part in (first, *map(" ".__add__, rest))])
+                first, *parts = _AFTER_VISIBLE.split(text)
+                return b"".join([self._piece(first), *(self._piece(" " + part) for part in parts)])
             for at in new:
-                found[at] = self._piece(parts[at])
-        return b"".join(found)
+                found[at] = self._known[parts[at]] = self._piece(" " + parts[at])
+            if len(self._known) > CACHED_PIECES:
+                self._known.clear()
+        return self._piece(first) + b"".join(found)
 
     def _piece(self, piece: str) -> bytes:
-        ids = self._known.get(piece)
-        if ids is None:
-            words = _WORDS.findall(piece)
-            ids = self._word(piece) if len(words) == 1 else b"".join([self._known.get(w) or self._word(w) for w in words])
-            if not piece[:2].isspace():
-                self._keep(piece, ids)
-        return ids
+        return b"".join([self._words.get(word) or self._word(word) for word in _WORDS.findall(piece)])
 
     def _word(self, word: str) -> bytes:
         letters = word.encode("utf-8", "replace").decode("latin-1").translate(_BYTE_LETTERS)
         ids = b"".join([self._bytes[token.id] for token in self._model.tokenize(letters)])
-        if not word.isspace():
-            self._keep(word, ids)
+        if len(self._words) > CACHED_PIECES:
+            self._words.clear()
+        self._words[word] = ids
         return ids
 
-    def _keep(self, piece: str, ids: bytes) -> None:
-        if len(self._known) >= CACHED_PIECES:
-            self._known.clear()
-        self._known[piece] = ids
-
 
 def pack(ranks: np.ndarray) -> tuple[bytes, bytes]:
     """Control and data bytes of some ranks."""

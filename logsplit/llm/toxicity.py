@@ -127,11 +127,12 @@ def disguised(buffer: TextBuffer) -> list[tuple[int, str]]:
     odd = (n_letters > 1) & (ends - starts < 40) & ((n_alike > 0) | (triple[ends] > triple[np.minimum(starts + 2, ends)]))
     out = [(owners[at], _text(data, starts[at], ends[at])) for at in np.flatnonzero(odd)]
     # Four or more single letters in a row.
-    single = (ends - starts == 1) & _LETTERS[data[starts]] | (ends - starts == 1) & _DISGUISES[data[starts]]
+    single = (ends - starts == 1) & (_LETTERS | _DISGUISES)[data[starts]]
     edges = np.flatnonzero(np.diff(single.astype(np.int8), prepend=0, append=0)).reshape(-1, 2)
     for first, last in edges[edges[:, 1] - edges[:, 0] >= 4]:
         if owners[first] == owners[last - 1] and last - first < 40:
-            out.append((owners[first], _text(data, starts[first], ends[last - 1])))
+            # The first letter may be a word of its own, such as an article.
+            out += [(owners[first], _text(data, starts[at], ends[last - 1])) for at in (first, first + 1)]
     return out
 
 
