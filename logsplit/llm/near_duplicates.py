@@ -141,48 +141,39 @@ def _shingle_sets(plain: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def _components(bands: DataFrame, shingles: DataFrame, path: str) -> DataFrame:
-    """``node, class`` of the nodes that have a link."""
-    spark = bands.sparkSession
-    links = labels = None
+    """``node, class`` of all nodes that share a bucket with another."""
+    nodes = shingles.select("node", F.col("node").alias("class"))
     quiet = 0
     for turn in count():
-        members = bands.withColumn("class", F.col("node")) if labels is None else _labelled(bands, labels)
         # First one centre for all buckets of a group, then another in every bucket: copies that lie
         # at the edge of a large group are linked to some members only, and so meet about ten of them.
         order = F.xxhash64("node") if turn == 0 else F.xxhash64(F.lit(turn), "band", "node")
-        centre = F.min(F.struct(order, F.struct("node", "class").alias("of")))
-        open_ = members.groupBy("band").agg(
-            centre.getField("of").alias("centre"), F.min("class").alias("low"), F.max("class").alias("high")
-        )
-        open_ = open_.where("low != high").select("band", "centre")
-        pairs = members.join(open_, "band").where("class != centre.class")
-        pairs = pairs.select(F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b"))
-        found = written(_similar(pairs.distinct(), shingles), f"{path}/links-{turn}")
+        centre = F.min(F.struct(order, F.struct("node", "class").alias("of"))).getField("of").alias("centre")
+        members = bands.join(nodes, "node")
+        open_ = members.groupBy("band").agg(centre, F.min("class").alias("low"), F.max("class").alias("high"))
+        pairs = members.join(open_.where("low != high").select("band", "centre"), "band").where("class != centre.class")
+        pairs = pairs.select(F.col("node").alias("a"), F.col("centre.node").alias("b"), "class", "centre.class")
+        pairs = pairs.toDF("a", "b", "class_a", "class_b").distinct()
+        found = written(_similar(pairs, shingles), f"{path}/links-{turn}")
         if found.isEmpty():
             quiet += 1
             if quiet == 2:
-                break
+                return nodes
             continue
         quiet = 0
-        links = found if links is None else links.unionByName(found)
-        labels = connected(links, f"{path}/components-{turn}")
-    return labels if labels is not None else spark.createDataFrame([], "node binary, class binary")
-
-
-def _labelled(bands: DataFrame, labels: DataFrame) -> DataFrame:
-    return bands.join(labels, "node", "left").withColumn("class", F.coalesce("class", "node"))
+        # Only classes are merged from here on, so later rounds work on what is still apart.
+        merged = connected(found, f"{path}/merged-{turn}").toDF("class", "merged")
+        nodes = nodes.join(merged, "class", "left").select("node", F.coalesce("merged", "class").alias("class"))
+        nodes = written(nodes, f"{path}/classes-{turn}")
 
 
 def _similar(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
-    """The pairs whose shingle sets are similar enough."""
+    """The classes of those pairs whose shingle sets are similar enough."""
     left = shingles.select(F.col("node").alias("a"), F.col("shingles").alias("left"))
     right = shingles.select(F.col("node").alias("b"), F.col("shingles").alias("right"))
-    shared = F.size(F.array_intersect("left", "right"))
-    both = pairs.join(left, "a").join(right, "b").select("a", "b", shared.alias("n"), F.size("left"), F.size("right"))
-    both = both.toDF("a", "b", "shared", "n_left", "n_right")
-    return both.where(F.col("shared") >= SIMILARITY * (F.col("n_left") + F.col("n_right") - F.col("shared"))).select(
-        "a", "b"
-    )
+    both = pairs.join(left, "a").join(right, "b").withColumn("shared", F.size(F.array_intersect("left", "right")))
+    similar = F.col("shared") >= SIMILARITY * (F.size("left") + F.size("right") - F.col("shared"))
+    return both.where(similar).select(F.col("class_a").alias("a"), F.col("class_b").alias("b")).distinct()
 
 
 def connected(links: DataFrame, path: str) -> DataFrame:
