@@ -15,8 +15,8 @@ def epoch_millis(ts: Column) -> Column:
 
 
 def utc_date_of_millis(millis: Column) -> Column:
-    """UTC calendar date of an epoch-milliseconds long."""
-    return F.date_from_unix_date(F.floor(millis / F.lit(_MS_PER_DAY)).cast("int"))
+    """UTC calendar date of an epoch-milliseconds long; null beyond the range of dates."""
+    return F.date_from_unix_date(F.floor(millis / F.lit(_MS_PER_DAY)).try_cast("int"))
 
 
 def utc_date(ts: Column) -> Column:

@@ -62,7 +62,7 @@ START_KEYS = ["entry", "loading_time", "open_ad_id", "open_ad_ms", "open_ad_skip
 # Long leaves of the start section.
 START_LONG_KEYS = ["loading_time", "open_ad_ms", "open_ad_skip_ms"]
 
-_TOP_SCHEMA = ", ".join(f"`{k}` STRING" for k in TOP_KEYS + [CORRUPT])
+_TOP_FIELDS = ", ".join(f"`{k}` STRING" for k in TOP_KEYS)
 
 # Columns that decode_records adds to the envelope.
 RECORD_COLUMNS = [
@@ -110,7 +110,7 @@ def _leaves(keys: list[str]) -> str:
 # arrays of structs, every leaf as text. A record of any other shape (a section
 # given as a string, an element that is not an object, broken text) sets the
 # corrupt-record field and is decoded section by section instead.
-_WHOLE_SCHEMA = ", ".join(
+_WHOLE_FIELDS = ", ".join(
     [
         "`err` STRING",
         f"`common` STRUCT<{_leaves(COMMON_KEYS)}>",
@@ -119,24 +119,26 @@ _WHOLE_SCHEMA = ", ".join(
         f"`actions` ARRAY<STRUCT<{_leaves(ACTION_KEYS)}>>",
         f"`start` STRUCT<{_leaves(START_KEYS)}>",
         "`ts` STRING",
-        f"`{CORRUPT}` STRING",
     ]
 )
 
 
-def spread(messages: DataFrame) -> DataFrame:
-    """Give the CPU-heavy parse at least one task per core.
+def _parse_record(text: Column, fields: str) -> Column:
+    """The struct that ``text`` holds, or null unless it is exactly one JSON object with such fields.
 
-    A scan yields one task per file split; a few large row groups can leave
-    cores idle. Only then are the messages spread round-robin; a scan with
-    enough splits (any large input) is left untouched and not shuffled.
+    Spark's reader stops at the end of the first value it finds. Inside an array,
+    with a field after it, anything that follows the object is an error or shows.
     """
-    if messages.isStreaming:
-        return messages
-    cores = messages.sparkSession.sparkContext.defaultParallelism
-    if messages.rdd.getNumPartitions() >= cores:
-        return messages
-    return messages.repartition(cores)
+    wrapped = F.concat(F.lit('{"records":['), text, F.lit('],"closed":1}'))
+    schema = f"records ARRAY<STRUCT<{fields}>>, closed INT, `{CORRUPT}` STRING"
+    options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    return F.from_json(wrapped, schema, options)
+
+
+def _one_record(parsed: Column) -> Column:
+    records = parsed.getField("records")
+    alone = parsed.getField(CORRUPT).isNull() & (parsed.getField("closed") == 1) & (F.size(records) == 1)
+    return F.when(alone, records.getItem(0))
 
 
 def _count(items: Column) -> Column:
@@ -283,7 +285,7 @@ def _text_sections(top: Column) -> list[Column]:
     display_texts, displays = _elements(displays_text, DISPLAY_KEYS)
     action_texts, actions = _elements(actions_text, ACTION_KEYS)
     return [
-        (top.isNull() | top.getField(CORRUPT).isNotNull()).alias("_malformed"),
+        top.isNull().alias("_malformed"),
         err_text.alias("_err_text"),
         common_text.isNotNull().alias("_has_common"),
         page_text.isNotNull().alias("_has_page"),
@@ -322,17 +324,16 @@ def decode_records(messages: DataFrame, single_parse: bool = True) -> DataFrame:
     """
     keep = [F.col(f"`{c}`") for c in messages.columns]
     text = F.col("value") if single_parse else F.lit(None).cast("string")
-    single = F.from_json(text, _WHOLE_SCHEMA)
-    parsed_whole = spread(messages).select(*keep, F.explode(F.array(single)).alias("_whole"))
+    single = _parse_record(text, _WHOLE_FIELDS)
+    parsed = messages.select(*keep, F.explode(F.array(single)).alias("_parsed"))
+    parsed_whole = parsed.select(*keep, _one_record(F.col("_parsed")).alias("_whole"))
 
     whole = F.col("_whole")
-    is_whole = whole.isNotNull() & whole.getField(CORRUPT).isNull()
+    top = F.when(whole.isNull(), _parse_record(F.col("value"), _TOP_FIELDS))
     parsed_top = parsed_whole.select(
-        *keep,
-        whole,
-        is_whole.alias("_is_whole"),
-        F.explode(F.array(F.when(~is_whole, F.from_json(F.col("value"), _TOP_SCHEMA)))).alias("_top"),
+        *keep, whole, whole.isNotNull().alias("_is_whole"), F.explode(F.array(top)).alias("_parsed")
     )
+    parsed_top = parsed_top.select(*keep, whole, "_is_whole", _one_record(F.col("_parsed")).alias("_top"))
     sections = parsed_top.select(*keep, "_whole", "_is_whole", *_text_sections(F.col("_top")))
     record = F.when(F.col("_is_whole"), _whole_record(whole)).otherwise(_text_record())
     return sections.select(*keep, F.explode(F.array(record)).alias("_rec")).select(

@@ -69,11 +69,6 @@ def encoded_messages(records: DataFrame) -> DataFrame:
     return routed_messages(records, include_error=False)
 
 
-def encode_rows(rows: DataFrame) -> DataFrame:
-    """Render any typed output as one JSON object per row, without null fields."""
-    return rows.select(F.to_json(F.struct(*[F.col(f"`{c}`") for c in rows.columns])).alias("value"))
-
-
 def topic_for_route(routes_to_topics: dict[str, str]) -> Column:
     """Column mapping the ``route`` column to its output topic name."""
     pairs = []

@@ -19,7 +19,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logsplit.operators.joins import small_side
 from logsplit.schemas import LEDGER_COLUMNS
 
 _PAIR = ["topic", "group_id"]
@@ -155,67 +154,38 @@ def offset_bitmaps(raw: DataFrame) -> DataFrame:
     )
 
 
+def bits_below(bitmap: Column, position: Column) -> Column:
+    """Set bits of a bitmap before ``position`` (0 counts none)."""
+    whole = F.floor(position / 8).cast("int")
+    byte = F.conv(F.hex(F.substring(bitmap, whole + 1, F.lit(1))), 16, 10).cast("int")
+    rest = byte.bitwiseAND((F.pow(F.lit(2), F.pmod(position, F.lit(8))) - 1).cast("int"))
+    return F.bitmap_count(F.substring(bitmap, F.lit(1), whole)) + F.coalesce(F.bit_count(rest), F.lit(0))
+
+
 def count_in_ranges(raw: DataFrame, ranges: DataFrame, keys: list[str]) -> DataFrame:
     """Count distinct stored offsets inside each half-open range ``[lo, hi)``.
 
     ``ranges`` has ``topic, partition, lo, hi`` plus ``keys``, which identify a
-    range. Buckets lying wholly inside a range are counted from the offset
-    bitmaps. Only the (at most two) buckets at a range's ends are counted
-    from message rows; the edge list is bookkeeping-sized and broadcast, so
-    rows of other buckets are dropped before any shuffle. Returns ``keys``
-    and ``messages`` for every range, 0 when it holds nothing.
+    range. Each range is joined to the offset bitmaps that it touches and counted
+    from their bits, so no message row meets a range. Returns ``keys`` and
+    ``messages`` for every range, 0 when it holds nothing.
     """
-    width = BITMAP_BUCKET
-    vlo, vhi = F.col("lo") + 1, F.col("hi")
-    live = ranges.where(F.col("hi") > F.col("lo")).select(
-        *keys,
-        F.col("topic").alias("_topic"),
-        F.col("partition").alias("_partition"),
-        vlo.alias("_vlo"),
-        vhi.alias("_vhi"),
-        F.bitmap_bucket_number(vlo).alias("_blo"),
-        F.bitmap_bucket_number(vhi).alias("_bhi"),
-    )
-    interior = live.where(F.col("_bhi") - F.col("_blo") > 1).select(
-        *keys,
-        "_topic",
-        "_partition",
-        F.explode(F.sequence(F.col("_blo") + 1, F.col("_bhi") - 1)).alias("_bucket"),
-    )
-    bitmaps = offset_bitmaps(raw).withColumnRenamed("topic", "_topic").withColumnRenamed("partition", "_partition")
-    full = (
-        interior.join(bitmaps, ["_topic", "_partition", "_bucket"])
-        .groupBy(*keys)
-        .agg(F.sum(F.bitmap_count("_bitmap")).alias("_full"))
-    )
-    first_edge = live.select(
-        *keys, "_topic", "_partition", F.col("_blo").alias("_bucket"), F.col("_vlo").alias("_elo"),
-        F.least(F.col("_vhi"), F.col("_blo") * width).alias("_ehi"),
+    buckets = F.sequence(F.bitmap_bucket_number(F.col("lo") + 1), F.bitmap_bucket_number("hi"))
+    touched = ranges.where(F.col("hi") > F.col("lo")).select(
+        *keys, "topic", "partition", "lo", "hi", F.explode(buckets).alias("_bucket")
     )
-    last_edge = live.where(F.col("_bhi") > F.col("_blo")).select(
-        *keys, "_topic", "_partition", F.col("_bhi").alias("_bucket"),
-        ((F.col("_bhi") - 1) * width + 1).alias("_elo"), F.col("_vhi").alias("_ehi"),
-    )
-    edges = small_side(first_edge.unionByName(last_edge))
-    values = raw.select(
-        F.col("topic").alias("_topic"),
-        F.col("partition").alias("_partition"),
-        (F.col("offset") + 1).alias("_v"),
-        F.bitmap_bucket_number(F.col("offset") + 1).alias("_bucket"),
-    )
-    edge_counts = (
-        values.join(edges, ["_topic", "_partition", "_bucket"])
-        .where((F.col("_v") >= F.col("_elo")) & (F.col("_v") <= F.col("_ehi")))
-        .groupBy(*keys)
-        .agg(F.count_distinct("_v").alias("_edge"))
-    )
-    total = F.coalesce(F.col("_full"), F.lit(0)) + F.coalesce(F.col("_edge"), F.lit(0))
-    return (
-        ranges.select(*keys)
-        .join(full, keys, "left")
-        .join(edge_counts, keys, "left")
-        .select(*keys, total.cast("bigint").alias("messages"))
+    bitmaps = offset_bitmaps(raw).toDF("_topic", "_partition", "_of", "_bitmap")
+    joined = touched.join(
+        bitmaps,
+        (F.col("topic") == F.col("_topic")) & (F.col("partition") == F.col("_partition")) & (F.col("_bucket") == F.col("_of")),
     )
+    start = (F.col("_bucket") - 1) * BITMAP_BUCKET
+    first = F.greatest(F.col("lo") - start, F.lit(0))
+    last = F.least(F.col("hi") - start, F.lit(BITMAP_BUCKET))
+    inside = bits_below(F.col("_bitmap"), last) - bits_below(F.col("_bitmap"), first)
+    counts = joined.select(*keys, inside.alias("_n")).groupBy(*keys).agg(F.sum("_n").alias("_n"))
+    total = F.coalesce(F.col("_n"), F.lit(0)).cast("bigint")
+    return ranges.select(*keys).join(counts, keys, "left").select(*keys, total.alias("messages"))
 
 
 def commit_coverage(raw: DataFrame, ledger: DataFrame, topic: str, group_id: str) -> DataFrame:
@@ -226,7 +196,7 @@ def commit_coverage(raw: DataFrame, ledger: DataFrame, topic: str, group_id: str
     covers nothing.
     """
     topic_rows = raw.where(F.col("topic") == F.lit(topic))
-    bounds = small_side(partition_bounds(topic_rows).select("partition", "first_offset"))
+    bounds = partition_bounds(topic_rows).select("partition", "first_offset")
     w = Window.partitionBy("partition").orderBy("commit_seq")
     saves = (
         distinct_saves(read_pair(ledger, topic, group_id))

@@ -7,12 +7,14 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logsplit.operators import encode
 from logsplit.operators import ledger as L
 from logsplit.operators import positions as P
-from logsplit.plans.split_jobs import INPUT_TOPIC, SPLITTER_GROUP
+from logsplit.plans.split_jobs import INPUT_TOPIC, SPLITTER_GROUP, records
 from logsplit.plans.workspace import new_workspace
 from logsplit.sources import tables
-from logsplit.sources.channels import INPUT_ROUTE, topic_partitions
+from logsplit.sources.channels import INPUT_ROUTE, output_topics, topic_partitions
+from logsplit.sources.sinks import FileMessageSink
 from logsplit.sources import topics as T
 
 # Audit time of positions_as_of: the start of the fourth day of the log week.
@@ -57,15 +59,19 @@ def offset_ranges(spark: SparkSession, data_dir: str, topic: str = INPUT_TOPIC)
 def save_offsets(
     spark: SparkSession, data_dir: str, topic: str = INPUT_TOPIC, group_id: str = SPLITTER_GROUP
 ) -> DataFrame:
-    """Record the topic's ranges as one save and return the ledger after it.
+    """Publish a batch, here the whole topic, then record its ranges as one save; returns the ledger after it.
 
     The ledger is copied into a fresh table under the checkpoint folder and
     the save is appended there; the result is read back from that table.
     """
     ledger_in = tables.offset_ledger(spark, data_dir).select(*L.LEDGER_COLUMNS)
-    table = new_workspace(spark, "save_offsets") + "/offset_ledger"
+    work = new_workspace(spark, "save_offsets")
+    table = work + "/offset_ledger"
     ledger_in.write.mode("overwrite").parquet(table)
     ledger = spark.read.parquet(table)
+    messages = encode.route_logs(records(spark, data_dir, topic), output_topics(tables.channels(spark, data_dir)))
+    FileMessageSink(work + "/messages").write(messages, 0)
+    # Only now is the batch done: a failure above leaves the stored positions as they were.
     ranges = L.offset_ranges(T.read_topic(tables.raw_log(spark, data_dir), topic))
     seq = L.next_commit_seq(ledger)
     saved_at = datetime.now(timezone.utc)

@@ -13,7 +13,7 @@ from logsplit.plans.workspace import new_workspace
 from logsplit.schemas import ROUTES
 from logsplit.sources import tables
 from logsplit.sources.channels import output_topics
-from logsplit.sources.sinks import FileMessageSink, read_batch_files, write_keyed_files
+from logsplit.sources.sinks import KEYED_MESSAGE_SCHEMA, FileMessageSink, read_batch_files, write_keyed_files
 
 
 def write_topic(spark: SparkSession, data_dir: str, batch_id: int = 0) -> DataFrame:
@@ -45,4 +45,4 @@ def write_topic_keyed(spark: SparkSession, data_dir: str, batch_id: int = 0) ->
     path = posixpath.join(new_workspace(spark, "write_topic_keyed"), "messages")
     counts = channels.where(F.col("route").isin(ROUTES))
     write_keyed_files(messages, counts, path, batch_id)
-    return read_batch_files(spark, path).select("topic", "key", "value", F.col("partition").cast("int"))
+    return read_batch_files(spark, path, KEYED_MESSAGE_SCHEMA).select("topic", "key", "value", "partition")

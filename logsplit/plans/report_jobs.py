@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 
 from logsplit.operators import reports as R
 from logsplit.operators import split as S
 from logsplit.operators.decode import product_records
 from logsplit.plans.split_jobs import INPUT_TOPIC, records
+from logsplit.plans.workspace import new_workspace
 from logsplit.sources import tables
 from logsplit.sources.topics import read_topic
 
@@ -92,6 +95,23 @@ def context_with_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def device_latest_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per device with its latest attributes and first and last event times."""
-    return R.profile_view(R.device_profiles(context_with_positions(spark, data_dir)))
+    """One row per device with its latest attributes and first and last event times.
+
+    The profiles are merged into a stored device table, which starts empty here.
+    """
+    table = posixpath.join(new_workspace(spark, "device_latest_profile"), "devices")
+    profiles = R.device_profiles(context_with_positions(spark, data_dir))
+    profiles.limit(0).write.parquet(posixpath.join(table, "0"))
+    return R.profile_view(upsert_devices(spark, table, 0, profiles))
+
+
+def upsert_devices(spark: SparkSession, table: str, version: int, later: DataFrame) -> DataFrame:
+    """Merge a batch's profiles into a version of the stored device table by ``mid``, as the next version.
+
+    The version merged into stays as it is, so readers of it are not disturbed.
+    """
+    stored = spark.read.schema(later.schema).parquet(posixpath.join(table, str(version)))
+    merged = posixpath.join(table, str(version + 1))
+    R.merge_device_profiles(stored, later).write.parquet(merged)
+    return spark.read.schema(later.schema).parquet(merged)
 

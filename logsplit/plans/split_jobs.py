@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import posixpath
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from logsplit.operators import decode, encode, split
+from logsplit.plans.workspace import new_workspace
 from logsplit.sources import tables
 from logsplit.sources.channels import output_topics
+from logsplit.sources.sinks import REJECTS_SCHEMA, FileMessageSink, read_batch_files, write_batch_files
 from logsplit.sources.topics import read_topic
 
 # The input topic and reader group of the splitter.
@@ -35,8 +40,19 @@ def coerce_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_log_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages diverted whole to the rejects table, with their first failing reason."""
-    return decode.rejects(records(spark, data_dir))
+    """Publish the messages of valid records and write the others to a rejects table, which is returned.
+
+    A rejected message is kept whole, with its first failing reason.
+    """
+    work = new_workspace(spark, "quarantine_log_split")
+    topics = output_topics(tables.channels(spark, data_dir))
+    decoded = records(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        FileMessageSink(posixpath.join(work, "messages")).write(encode.route_logs(decoded, topics), 0)
+        write_batch_files(decode.rejects(decoded), posixpath.join(work, "rejects"), 0)
+    finally:
+        decoded.unpersist()
+    return read_batch_files(spark, posixpath.join(work, "rejects"), REJECTS_SCHEMA)
 
 
 def error_logs(spark: SparkSession, data_dir: str) -> DataFrame:

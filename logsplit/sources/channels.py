@@ -18,12 +18,7 @@ INPUT_ROUTE = "input"
 
 def output_topics(channels: DataFrame) -> dict[str, str]:
     """Map each output route (page, display, action, start, error) to its topic."""
-    rows = (
-        channels.where(F.col("route").isin(ROUTES))
-        .select("route", "topic")
-        .limit(len(ROUTES) * 4)
-        .collect()
-    )
+    rows = channels.where(F.col("route").isin(ROUTES)).select("route", "topic").distinct().collect()
     mapping: dict[str, str] = {}
     for row in rows:
         if row.route in mapping and mapping[row.route] != row.topic:

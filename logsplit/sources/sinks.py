@@ -8,7 +8,6 @@ replaces that batch's files instead of adding copies.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,21 +33,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def read_batch_files(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+def read_batch_files(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Everything written by ``write_batch_files``, without the batch id.
 
-    A sink that received no batch yet reads as empty, with ``schema``.
+    The schema is given, so that a topic named ``007`` stays a string and a
+    sink that received no rows reads as empty.
     """
-    if path_exists(spark, path):
-        try:
-            return spark.read.parquet(path).drop(BATCH_COLUMN)
-        except AnalysisException:
-            # Only empty batches were written: there are no data files.
-            if schema is None:
-                raise
-    elif schema is None:
-        raise FileNotFoundError(path)
-    return spark.createDataFrame([], schema)
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 MESSAGE_SCHEMA = T.StructType(
@@ -60,6 +53,20 @@ MESSAGE_SCHEMA = T.StructType(
 )
 
 
+KEYED_MESSAGE_SCHEMA = T.StructType([*MESSAGE_SCHEMA, T.StructField("partition", T.IntegerType())])
+
+REJECTS_SCHEMA = T.StructType(
+    [
+        T.StructField("topic", T.StringType()),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("key", T.StringType()),
+        T.StructField("value", T.StringType()),
+        T.StructField("reason", T.StringType()),
+    ]
+)
+
+
 class FileMessageSink:
     """Messages in a folder partitioned by topic, one batch-id subfolder per batch."""
 
@@ -71,9 +78,7 @@ class FileMessageSink:
         write_batch_files(messages.select(*cols), self.path, batch_id, ["topic"])
 
     def read(self, spark: SparkSession) -> DataFrame:
-        df = read_batch_files(spark, self.path, MESSAGE_SCHEMA)
-        key = F.col("key") if "key" in df.columns else F.lit(None).cast("string")
-        return df.select("topic", key.alias("key"), "value")
+        return read_batch_files(spark, self.path, MESSAGE_SCHEMA).select("topic", "key", "value")
 
 
 def kafka_sink_options(bootstrap_servers: str) -> dict[str, str]:
@@ -113,13 +118,14 @@ def write_keyed_files(messages: DataFrame, partition_counts: DataFrame, path: st
     """Write keyed messages into ``topic=/partition=`` folders.
 
     ``partition_counts`` holds ``topic, partition_count`` of the output
-    topics: configuration-sized, joined as a broadcast.
+    topics. Messages are first dealt out by topic and partition, with large ones
+    spread over several tasks, so that the number of files stays bounded.
     """
-    counts = F.broadcast(partition_counts.select("topic", "partition_count"))
+    counts = partition_counts.select("topic", "partition_count")
     placed = messages.join(counts, "topic").select(
         "topic",
         "key",
         "value",
         keyed_partition(F.col("key"), F.col("value"), F.col("partition_count")).alias("partition"),
     )
-    write_batch_files(placed, path, batch_id, ["topic", "partition"])
+    write_batch_files(placed.hint("rebalance", "topic", "partition"), path, batch_id, ["topic", "partition"])

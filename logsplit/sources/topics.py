@@ -13,7 +13,6 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsplit.operators.joins import small_side
 from logsplit.operators.ledger import load_offsets
 from logsplit.schemas import ENVELOPE, ENVELOPE_COLUMNS
 
@@ -35,15 +34,11 @@ def read_from_offsets(raw: DataFrame, topic: str, starts: DataFrame) -> DataFram
     """Rows of ``topic`` at or after each partition's start offset (inclusive).
 
     ``starts`` has columns ``partition`` and ``start_offset``, at most one row
-    per partition, so it is bounded by the topic's partition count and joined
-    as a broadcast. A partition missing from ``starts`` is read from its first
+    per partition, so Spark broadcasts it by its size. A partition missing from ``starts`` is read from its first
     row.
     """
-    positions = small_side(
-        starts.select(
-            F.col("partition").alias("_start_partition"),
-            F.col("start_offset").alias("_start_offset"),
-        )
+    positions = starts.select(
+        F.col("partition").alias("_start_partition"), F.col("start_offset").alias("_start_offset")
     )
     rows = read_topic(raw, topic)
     joined = rows.join(
@@ -102,13 +97,14 @@ def kafka_source_options(bootstrap_servers: str, topic: str, starting: str = "la
     """Options of Spark's Kafka source for one topic.
 
     ``starting`` is ``"latest"``, ``"earliest"`` or startingOffsets JSON.
-    Offsets are tracked by the query's checkpoint, not by Kafka commits.
+    Offsets are tracked by the query's checkpoint, not by Kafka commits. A
+    query whose next offsets have expired fails rather than skipping them.
     """
     return {
         "kafka.bootstrap.servers": bootstrap_servers,
         "subscribe": topic,
         "startingOffsets": starting,
-        "failOnDataLoss": "false",
+        "failOnDataLoss": "true",
     }
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import posixpath
 import re
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,8 +77,12 @@ def run_log_splitter(spark: SparkSession, data_dir: str) -> DataFrame:
     messages as ``topic, value``.
     """
     work = new_workspace(spark, "run_log_splitter")
-    settings = splitter_settings(spark, data_dir, work)
-    _run(spark, data_dir, settings)
+    settings = replace(splitter_settings(spark, data_dir, work), trigger={"processingTime": "5 seconds"})
+    query = splitter.start_splitter(spark, input_stream(spark, data_dir), settings)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
     return settings.sink.read(spark).select("topic", "value")
 
 
@@ -184,11 +189,12 @@ def route_logs_to_files_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         INPUT_TOPIC,
         output_topics(tables.channels(spark, data_dir)),
         out,
+        posixpath.join(work, "rejects"),
         posixpath.join(work, "checkpoint"),
         RUN_TO_END,
     )
     query.awaitTermination()
-    return spark.read.parquet(out).select("topic", "value")
+    return FileMessageSink(out).read(spark).select("topic", "value")
 
 
 def stream_dedup_positions(spark: SparkSession, data_dir: str) -> DataFrame:

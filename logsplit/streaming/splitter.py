@@ -33,7 +33,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logsplit.operators import decode, encode
 from logsplit.operators import ledger as L
-from logsplit.operators.joins import small_side
 from logsplit.sources.sinks import path_exists, write_batch_files
 
 FAIL = "fail"
@@ -110,13 +109,10 @@ def pinned_start(spark: SparkSession, settings: SplitterSettings) -> tuple[DataF
 def apply_start(stream: DataFrame, starts: DataFrame) -> DataFrame:
     """Drop messages before each partition's start; partitions without one start at their first row.
 
-    ``starts`` holds at most one row per partition of the topic, so it is
-    joined to the stream as a broadcast, behind the usual row-count check.
+    ``starts`` holds at most one row per partition of the topic.
     """
-    positions = small_side(
-        starts.select(
-            F.col("partition").alias("_start_partition"), F.col("start_offset").alias("_start_offset")
-        )
+    positions = starts.select(
+        F.col("partition").alias("_start_partition"), F.col("start_offset").alias("_start_offset")
     )
     joined = stream.join(positions, stream["partition"] == positions["_start_partition"], "left")
     return joined.where(

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logsplit.operators import decode, encode
 from logsplit.plans.backfill import BACKFILL_OUTPUTS, all_output_rows, read_output
-from logsplit.sources.sinks import write_batch_files
+from logsplit.sources.sinks import FileMessageSink, write_batch_files
 
 
 def start_typed_tables(
@@ -47,21 +48,28 @@ def start_routed_files(
     topic: str,
     routes_to_topics: dict[str, str],
     out_dir: str,
+    rejects_dir: str,
     checkpoint: str,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Stream routed messages into Parquet folders partitioned by output topic.
+    """Stream routed messages into Parquet folders partitioned by output topic, and invalid records into another.
 
-    Spark's file sink commits each batch in its metadata log, so output is
-    exactly once across restarts without a ledger. Invalid records are left
-    out, as in quarantine mode.
+    A batch that is replayed after a failure replaces its own files in both, so
+    output is exactly once across restarts without a ledger.
     """
-    rows = decode.decode_records(messages.where(F.col("topic") == F.lit(topic)))
-    routed = encode.route_logs(rows, routes_to_topics)
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        records = decode.decode_records(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            write_batch_files(decode.rejects(records), rejects_dir, batch_id)
+            FileMessageSink(out_dir).write(encode.route_logs(records, routes_to_topics), batch_id)
+        finally:
+            records.unpersist()
+
     return (
-        routed.writeStream.format("parquet")
-        .partitionBy("topic")
+        messages.where(F.col("topic") == F.lit(topic))
+        .writeStream.foreachBatch(run)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"processingTime": "5 seconds"}))
-        .start(out_dir)
+        .start()
     )

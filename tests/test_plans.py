@@ -10,19 +10,17 @@ def _plan(df) -> str:
 
 
 # The one parse every message takes: the whole text into nested structs.
-WHOLE_PARSE = r"explode\(array\(from_json\(StructField\(err,StringType,true\), StructField\(common,StructType\("
+_RECORD = r"from_json\(StructField\(records,ArrayType\(StructType\(StructField\(err,StringType,true\),\s*StructField\(common,"
+WHOLE_PARSE = rf"explode\(array\({_RECORD}StructType\("
 # The section-by-section parse, taken only when the whole parse failed.
-FALLBACK_PARSE = (
-    r"CASE WHEN \(isnull\(_whole#\d+\) OR isnotnull\(_whole#\d+\._corrupt_record\)\) "
-    r"THEN from_json\(StructField\(err,StringType,true\), StructField\(common,StringType,true\)"
-)
+FALLBACK_PARSE = rf"CASE WHEN isnull\(_whole#\d+\) THEN {_RECORD}StringType,"
 
 
 def _parses_once(plan: str) -> bool:
     return (
         len(re.findall(WHOLE_PARSE, plan)) == 1
         and len(re.findall(FALLBACK_PARSE, plan)) == 1
-        and len(re.findall(r"from_json\(StructField\(err,", plan)) == 2
+        and len(re.findall(_RECORD, plan)) == 2
     )
 
 
@@ -30,14 +28,14 @@ def test_router_parses_once_and_never_shuffles(spark, sf_mid):
     plan = _plan(split_jobs.route_logs(spark, sf_mid))
     assert plan.count("FileScan parquet") == 1
     assert _parses_once(plan)
-    assert "hashpartitioning" not in plan
+    assert "Exchange" not in plan
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
 
 
 def test_typed_output_filters_stay_above_the_parse(spark, sf_mid):
     plan = _plan(split_jobs.display_logs(spark, sf_mid))
     assert _parses_once(plan)
-    assert "hashpartitioning" not in plan
+    assert "Exchange" not in plan
 
 
 def test_scan_reads_only_needed_columns_and_pushes_the_topic_filter(spark, sf_mid):

@@ -128,6 +128,17 @@ def test_profile_merge_equals_one_run(spark, sf_mid):
     assert Counter(tuple(r) for r in merged.collect()) == Counter(tuple(r) for r in whole.collect())
 
 
+def test_batches_merged_into_the_stored_table_equal_one_run(spark, sf_small, scratch):
+    context = report_jobs.context_with_positions(spark, sf_small)
+    cut = context.agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY ts)")).first()[0]
+    early, late = (R.device_profiles(context.where(part)) for part in (F.col("ts") <= cut, F.col("ts") > cut))
+    early.limit(0).write.parquet(f"{scratch}/0")
+    report_jobs.upsert_devices(spark, scratch, 0, early)
+    report_jobs.upsert_devices(spark, scratch, 1, late)
+    stored = R.profile_view(spark.read.parquet(f"{scratch}/2"))
+    assert Counter(map(tuple, stored.collect())) == Counter(map(tuple, R.profile_view(R.device_profiles(context)).collect()))
+
+
 def test_backfill_counts_equal_queries(spark, sf_small, scratch):
     counts = {r.output: r.rows for r in backfill.backfill_log_split(spark, sf_small, scratch).collect()}
     for name, job in [("page", split_jobs.page_logs), ("rejected", split_jobs.quarantine_log_split)]:
