@@ -53,13 +53,13 @@ def source_weights(words: DataFrame, max_epochs: float = MAX_EPOCHS, max_entropy
     total = F.lit(float(sums.agg(F.sum("words")).first()[0] or 1))
     shares = sums.where("words > 0").select("source", "words", (F.col("words") / total).alias("p"))
     exponent = F.lit(find_exponent(shares, max_epochs, max_entropy))
-    scale = shares.agg(F.sum(F.pow("p", exponent)).alias("z"), F.min(F.pow("p", exponent - 1)).alias("least"))
-    shares = shares.crossJoin(F.broadcast(scale))  # one row
+    scale = shares.agg(F.sum(F.pow("p", exponent)), F.min(F.pow("p", exponent - 1))).first()
+    z, least = (F.lit(x or 1.0) for x in scale)
     shares = shares.select(
         "source",
-        (F.pow("p", exponent) / F.col("z")).alias("weight"),
+        (F.pow("p", exponent) / z).alias("weight"),
         # Rounding must not take a word from the source that is used exactly once.
-        F.greatest(F.lit(1.0), F.round(F.pow("p", exponent - 1) / F.col("least"), 9)).alias("epochs"),
+        F.greatest(F.lit(1.0), F.round(F.pow("p", exponent - 1) / least, 9)).alias("epochs"),
     )
     budget = F.round((F.col("epochs") - F.floor("epochs")) * F.col("words")).cast("long")
     weights = sums.join(shares, "source", "left").fillna({"weight": 0.0, "epochs": 1.0})
