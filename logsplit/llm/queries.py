@@ -79,14 +79,14 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and places of personal data in each document."""
     found = personal_data.find_personal_data(read_table(spark, data_dir, "documents"))
-    counts = [
-        F.size(F.filter("base", lambda span, kind=kind: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
-        for kind in personal_data.KINDS
-    ]
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     def joined(column: str) -> Column:
         return F.array_join(F.transform(column, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
 
+    counts = map(count, personal_data.KINDS)
     return found.select("doc_id", *counts, F.sha2(joined("base"), 256).alias("base_sha256"), joined("spans").alias("spans"))
 
 

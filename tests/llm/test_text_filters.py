@@ -1,5 +1,6 @@
 """Operators that judge each document by itself."""
 
+import hashlib
 import re
 from collections import Counter
 
@@ -7,7 +8,9 @@ import numpy as np
 import pytest
 
 from logsplit.llm import personal_data, preference, toxicity
+from logsplit.llm.queries import personal_data_spans
 from logsplit.llm.repetition import measure_repetition
+from logsplit.sources.tables import read_table
 
 
 def _base_counts(text):
@@ -60,6 +63,19 @@ def test_personal_data_gives_one_row_for_each_document(odd_docs, no_docs):
     assert personal_data.find_personal_data(no_docs).collect() == []
 
 
+def test_personal_data_query_counts_and_joins_the_spans(spark, sf_small):
+    rows = personal_data_spans(spark, sf_small).collect()
+    texts = {row["doc_id"]: row["text"] for row in read_table(spark, sf_small, "documents").collect()}
+    assert len(rows) == len(texts) and any(row["spans"] for row in rows)
+    for row in rows:
+        base = personal_data.pattern_spans(texts[row["doc_id"]] or "")
+        joined = ",".join(f"{kind}:{start}:{end}" for start, end, kind in base)
+        assert row["base_sha256"] == hashlib.sha256(joined.encode()).hexdigest()
+        assert [row[f"n_{kind}"] for kind in personal_data.KINDS] == [
+            sum(span[2] == kind for span in base) for kind in personal_data.KINDS
+        ]
+
+
 def test_quality_scores_tell_prose_from_junk_on_unseen_documents(spark, prose, odd_docs):
     good = [(at, prose(at, 80)) for at in range(200)]
     bad = [(at, " | ".join(prose(at, 60).upper().split())) for at in range(200, 400)]
