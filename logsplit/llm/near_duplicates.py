@@ -5,14 +5,15 @@ similarity of 0.8 or more; classes are the connected components of the links.
 Words are split at white space. A text of one to four words is a single shingle;
 exact copies, also of empty texts, always share a class.
 
-1. ProbMinHash gives each document 60 registers. Every shingle arrives again and
+1. ProbMinHash gives each document 80 registers. Every shingle arrives again and
    again, at exponential intervals that shrink with its count, each time at a
    random register; a register keeps its earliest arrival. A shingle stops once
    its next arrival is later than all registers.
-2. Documents that agree on all three registers of one of 20 bands share a bucket.
-3. Within a bucket, members are compared with one centre, not with each other.
-   Buckets whose members aren't all connected get another centre in the next
-   round, until two rounds in a row find no new link.
+2. Documents that agree on all four registers of one of 20 bands share a bucket,
+   which a pair at the least similarity misses three times in 100,000.
+3. Within a bucket, members are compared with a centre, not with each other.
+   Buckets whose members aren't all connected go on to the next round with new
+   centres, until two rounds in a row find no new link.
 
 Identical texts are one node throughout, named by the digest of the text.
 """
@@ -31,7 +32,7 @@ from logsplit.llm.rows import add_columns, new_folder, texts, written
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-BANDS, ROWS = 20, 3
+BANDS, ROWS = 20, 4
 REGISTERS = BANDS * ROWS
 
 
@@ -75,7 +76,10 @@ def band_keys(buffer: TextBuffer) -> list[np.ndarray]:
     """For each document one key per band; none for a text without words."""
     rows = signatures(buffer)
     parts = mix(rows + np.arange(REGISTERS, dtype=np.uint64)).reshape(-1, BANDS, ROWS)
-    keys = mix(parts[..., 0] + mix(parts[..., 1] + mix(parts[..., 2]))).view(np.int64)
+    keys = np.zeros(parts.shape[:2], np.uint64)
+    for row in range(ROWS):
+        keys = mix(keys + parts[..., row])
+    keys = keys.view(np.int64)
     return [key if row.any() else key[:0] for key, row in zip(keys, rows, strict=True)]
 
 
@@ -142,29 +146,52 @@ def _shingle_sets(plain: DataFrame, nodes: DataFrame) -> DataFrame:
 
 def _components(bands: DataFrame, shingles: DataFrame, path: str) -> DataFrame:
     """``node, class`` of all nodes that share a bucket with another."""
+    members = bands.withColumn("class", F.col("node"))
     nodes = shingles.select("node", F.col("node").alias("class"))
     quiet = 0
     for turn in count():
-        # First one centre for all buckets of a group, then another in every bucket: copies that lie
-        # at the edge of a large group are linked to some members only, and so meet about ten of them.
-        order = F.xxhash64("node") if turn == 0 else F.xxhash64(F.lit(turn), "band", "node")
-        centre = F.min(F.struct(order, F.struct("node", "class").alias("of"))).getField("of").alias("centre")
-        members = bands.join(nodes, "node")
-        open_ = members.groupBy("band").agg(centre, F.min("class").alias("low"), F.max("class").alias("high"))
-        pairs = members.join(open_.where("low != high").select("band", "centre"), "band").where("class != centre.class")
-        pairs = pairs.select(F.col("node").alias("a"), F.col("centre.node").alias("b"), "class", "centre.class")
-        pairs = pairs.toDF("a", "b", "class_a", "class_b").distinct()
+        pairs = written(_pairs(members, turn), f"{path}/pairs-{turn}")
         found = written(_similar(pairs, shingles), f"{path}/links-{turn}")
         if found.isEmpty():
             quiet += 1
-            if quiet == 2:
+            if quiet == 2 or pairs.isEmpty():
                 return nodes
             continue
         quiet = 0
-        # Only classes are merged from here on, so later rounds work on what is still apart.
+        # Only buckets that still hold several classes go on to the next round.
         merged = connected(found, f"{path}/merged-{turn}").toDF("class", "merged")
-        nodes = nodes.join(merged, "class", "left").select("node", F.coalesce("merged", "class").alias("class"))
-        nodes = written(nodes, f"{path}/classes-{turn}")
+        members, nodes = _renamed(members, merged), _renamed(nodes, merged)
+        mixed = members.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high"))
+        members = members.join(mixed.where("low != high").select("band"), "band", "left_semi")
+        members = written(members, f"{path}/members-{turn}")
+
+
+def _renamed(rows: DataFrame, merged: DataFrame) -> DataFrame:
+    """The rows with each merged class under its new name."""
+    named = rows.join(merged, "class", "left").withColumn("class", F.coalesce("merged", "class"))
+    return named.select(*rows.columns)
+
+
+def _pairs(members: DataFrame, turn: int) -> DataFrame:
+    """``a, b, class_a, class_b``: which members to compare in this round.
+
+    The largest class of a bucket is its core. Every member outside it meets one
+    member of the core and one of the other classes, so the pairs are at most
+    twice the members that are still apart, however large the core is. The first
+    round takes the same centre in all buckets of a group; later ones draw anew
+    in every bucket, as a copy at the edge of a group is linked to some members only.
+    """
+    order = F.xxhash64("node") if turn == 0 else F.xxhash64(F.lit(turn), "band", "node")
+    drawn = F.min(F.struct(order.alias("order"), "node")).alias("drawn")
+    groups = members.groupBy("band", "class").agg(F.count("*").alias("n"), drawn)
+    member = F.struct("n", "drawn.order", "drawn.node", "class")
+    core = groups.groupBy("band").agg(F.max(member).alias("core"), F.min(member).alias("other"))
+    apart = members.join(core.where("core.class != other.class"), "band").where("class != core.class")
+    centres = F.array("core") if turn == 0 else F.array("core", "other")
+    pairs = apart.select("node", "class", F.explode(centres).alias("centre")).where("class != centre.class")
+    return pairs.select(
+        F.col("node").alias("a"), F.col("centre.node").alias("b"), F.col("class").alias("class_a"), "centre.class"
+    ).toDF("a", "b", "class_a", "class_b").distinct()
 
 
 def _similar(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
@@ -184,8 +211,10 @@ def connected(links: DataFrame, path: str) -> DataFrame:
     links takes about log n rounds.
     """
     edges = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("class")).distinct()
-    before = None
     for turn in count():
+        edges = written(edges, posixpath.join(path, str(turn)))
+        if _settled(edges):
+            return edges
         both = edges.unionByName(edges.select(F.col("class").alias("node"), F.col("node").alias("class")))
         least = both.groupBy("node").agg(F.least("node", F.min("class")).alias("least"))
         large = both.where("class > node").join(least, "node").select(F.col("class").alias("node"), "least")
@@ -194,8 +223,13 @@ def connected(links: DataFrame, path: str) -> DataFrame:
         small = large.join(least, "node")
         moved = small.select(F.col("class").alias("node"), F.col("least").alias("class")).where("node != class")
         kept = least.select("node", F.col("least").alias("class"))
-        edges = written(moved.unionByName(kept).distinct(), posixpath.join(path, str(turn)))
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("node", "class").cast("decimal(38,0)"))).first()
-        if state == before:
-            return edges
-        before = state
+        edges = moved.unionByName(kept).distinct()
+
+
+def _settled(edges: DataFrame) -> bool:
+    """Whether every node has one class, and no class is itself a node."""
+    ends = edges.select("node", F.lit(1).alias("uses")).unionByName(
+        edges.select(F.col("class").alias("node"), F.lit(0).alias("uses"))
+    )
+    uses = ends.groupBy("node").agg(F.sum("uses").alias("as_node"), F.min("uses").alias("least"))
+    return uses.where("as_node > 1 OR (as_node = 1 AND least = 0)").isEmpty()
