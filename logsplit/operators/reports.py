@@ -27,8 +27,6 @@ LATENESS_BANDS = [("on_time", 60_000), ("minutes", 3_600_000), ("hours", 86_400_
 
 # Inactivity that ends a visit, in milliseconds.
 SESSION_GAP_MS = 30 * 60 * 1000
-# Width of the time buckets visits are first cut in, in milliseconds.
-SESSION_BUCKET_MS = 60 * 60 * 1000
 
 
 def reject_summary(records: DataFrame) -> DataFrame:
@@ -219,6 +217,26 @@ def daily_active_devices(context: DataFrame) -> DataFrame:
     )
 
 
+def device_retention(context: DataFrame) -> DataFrame:
+    """For the new devices of each day, how many came back so many days later, and their share.
+
+    A device counts once a day, so the windows see days of a device and not its messages.
+    Records without a device or an event time, or dated outside the years 1 to 9999, don't count.
+    """
+    date = utc_date_of_millis(F.col("ts")).alias("date")
+    days = context.where("mid IS NOT NULL AND ts != 0").select("mid", date).distinct()
+    days = days.where(F.year("date").between(1, 9999))
+    first = F.min("date").over(Window.partitionBy("mid"))
+    counts = (
+        days.select(first.alias("first_date"), "date")
+        .select("first_date", F.date_diff("date", "first_date").alias("days_later"))
+        .groupBy("first_date", "days_later")
+        .agg(F.count("*").alias("devices"))
+    )
+    new = F.max(F.when(F.col("days_later") == 0, F.col("devices"))).over(Window.partitionBy("first_date"))
+    return counts.withColumn("share", F.col("devices") / new)
+
+
 def approx_daily_active_devices(context: DataFrame, relative_sd: float = 0.01) -> DataFrame:
     """Estimated distinct devices per event day with HyperLogLog++ sketches.
 
@@ -310,23 +328,18 @@ def search_keyword_counts(pages: DataFrame) -> DataFrame:
     return per_keyword.join(devices, "keyword").select("keyword", "searches", "raw_forms", "devices")
 
 
-def device_sessions(pages: DataFrame, gap_ms: int = SESSION_GAP_MS, bucket_ms: int = SESSION_BUCKET_MS) -> DataFrame:
+def device_sessions(pages: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """Visits of each device: page views no more than ``gap_ms`` apart.
 
-    Two levels keep a hot device from landing in one task. Views are first
-    cut into visit fragments inside ``(device, time bucket)`` groups; then the
-    fragments of each device, at most one per visit and bucket, are chained
-    into visits when the gap between them is within ``gap_ms``.
+    Views of one device within a block of time no longer than the gap always
+    belong to one visit, so they are first summed up by block, before the
+    shuffle. Only these fragments are put in order and chained into visits.
     """
-    views = pages.where(F.col("mid").isNotNull()).select(
-        "mid", "ts", "during_time", F.floor(F.col("ts") / bucket_ms).alias("_bucket")
-    )
-    w = Window.partitionBy("mid", "_bucket").orderBy("ts")
-    starts_fragment = F.coalesce(F.col("ts") - F.lag("ts").over(w) > gap_ms, F.lit(True))
+    # Division rounds toward zero, so the times before zero have blocks of their own.
+    block = [F.expr(f"ts div {gap_ms + 1}").alias("_block"), (F.col("ts") < 0).alias("_before_zero")]
     fragments = (
-        views.withColumn("_new", starts_fragment.cast("int"))
-        .withColumn("_frag", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy("mid", "_bucket", "_frag")
+        pages.where(F.col("mid").isNotNull())
+        .groupBy("mid", *block)
         .agg(
             F.min("ts").alias("_start"),
             F.max("ts").alias("_end"),
@@ -334,7 +347,7 @@ def device_sessions(pages: DataFrame, gap_ms: int = SESSION_GAP_MS, bucket_ms: i
             F.sum("during_time").alias("_dwell"),
         )
     )
-    wd = Window.partitionBy("mid").orderBy("_start", "_bucket", "_frag")
+    wd = Window.partitionBy("mid").orderBy("_start")
     starts_visit = F.coalesce(F.col("_start") - F.lag("_end").over(wd) > gap_ms, F.lit(True))
     return (
         fragments.withColumn("_new", starts_visit.cast("int"))

@@ -63,6 +63,10 @@ def daily_active_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.daily_active_devices(S.common_context(records(spark, data_dir)))
 
 
+def device_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.device_retention(S.common_context(records(spark, data_dir)))
+
+
 def approx_daily_active_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.approx_daily_active_devices(S.common_context(records(spark, data_dir)))
 

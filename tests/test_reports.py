@@ -1,5 +1,6 @@
 """Reports without a single fixed answer, checked against brute force and their laws."""
 
+import datetime
 import math
 import unicodedata
 from collections import Counter, defaultdict
@@ -67,17 +68,38 @@ def _brute_sessions(rows, gap):
     return out
 
 
-@pytest.mark.parametrize("bucket_ms", [1000, 3_600_000])
-def test_sessions_equal_brute_force(page_rows, bucket_ms):
-    gap = 30 * 60 * 1000
+@pytest.mark.parametrize("gap", [1000, 30 * 60 * 1000])
+def test_sessions_equal_brute_force(page_rows, gap):
     rows = [(r.mid, r.ts, r.during_time) for r in page_rows.select("mid", "ts", "during_time").collect()]
     got = Counter(
         (r.mid, r.session_start, r.session_end, r.page_views, r.total_during_time)
-        for r in R.device_sessions(page_rows, gap_ms=gap, bucket_ms=bucket_ms).collect()
+        for r in R.device_sessions(page_rows, gap_ms=gap).collect()
     )
     assert got == _brute_sessions(rows, gap)
 
 
+def test_sessions_around_time_zero_equal_brute_force(spark):
+    rows = [("m", ts, 1) for ts in (-25, -11, -10, -9, -1, 0, 1, 10, 11, 22, 22, 33, 43)] + [(None, 5, 1)]
+    pages = spark.createDataFrame(rows, "mid string, ts long, during_time long")
+    got = Counter(
+        (r.mid, r.session_start, r.session_end, r.page_views, r.total_during_time)
+        for r in R.device_sessions(pages, gap_ms=10).collect()
+    )
+    assert got == _brute_sessions(rows, 10)
+
+
+def test_retention_equals_brute_force(spark, sf_mid):
+    days = defaultdict(set)
+    for r in split_jobs.common_context(spark, sf_mid).select("mid", "ts").collect():
+        if r.mid is not None and r.ts != 0:
+            days[r.mid].add(r.ts // 86_400_000)
+    want = Counter((min(dates), day - min(dates)) for dates in days.values() for day in dates)
+    epoch = datetime.date(1970, 1, 1)
+    rows = report_jobs.device_retention(spark, sf_mid).collect()
+    assert {((r.first_date - epoch).days, r.days_later): r.devices for r in rows} == want
+    assert all(r.share == r.devices / want[(r.first_date - epoch).days, 0] for r in rows)
+
+
 def _keyword(text):
     composed = unicodedata.normalize("NFC", text)
     return "".join(c.lower() for c in " ".join(composed.split()))

@@ -24,6 +24,27 @@ def test_text_around_or_after_the_object_is_malformed(spark, single_parse):
     assert found == {0: None, 1: None, **{at + 2: "malformed_json" for at in range(len(bad))}}
 
 
+@pytest.mark.parametrize("single_parse", [True, False])
+def test_numbers_read_as_they_are_written(spark, single_parse):
+    # Messages made up for the test; the long one would overflow a recursive pattern match.
+    long_text = 'say \\"1.50\\", -2.0 ' * 50_000
+    texts = [
+        '{"common":{"vc":8.10,"uid":-1.50e+2,"md":"a: 1.50, \\"2.0"},"page":{"during_time":7.90},"ts":1.0}',
+        '{"common":{"vc":8.10},"err":{"code":1.5,"n":2}}',
+        '{"common":{"vc":8.10,"md":"' + long_text + '"},"start":{},"ts":2}',
+        '{"common":{"vc":08.10},"ts":1}',
+    ]
+    rows = [("t", 0, at, None, text) for at, text in enumerate(texts)]
+    messages = spark.createDataFrame(rows, "topic string, partition int, offset long, key string, value string")
+    found = {row["offset"]: row for row in decode_records(messages, single_parse).collect()}
+    assert found[0]["reason"] is None
+    assert (found[0]["common"]["vc"], found[0]["common"]["uid"]) == ("8.10", "-1.50e+2")
+    assert (found[0]["common"]["md"], found[0]["page"]["during_time"]) == ('a: 1.50, "2.0', "7.90")
+    assert found[1]["err"] == '{"code":1.5,"n":2}' and found[1]["common"]["vc"] == "8.10"
+    assert found[2]["common"]["vc"] == "8.10" and found[2]["common"]["md"] == long_text.replace("\\", "")
+    assert found[3]["reason"] == "malformed_json"
+
+
 def test_bits_are_counted_up_to_any_position(spark):
     bits = {0, 7, 8, 9, 31, 4_000, 32_767}
     bitmap = spark.createDataFrame([(bit,) for bit in bits], "bit long").agg(F.bitmap_construct_agg("bit").alias("bits"))
