@@ -5,10 +5,11 @@ similarity of 0.8 or more; classes are the connected components of the links.
 Words are split at white space. A text of one to four words is a single shingle;
 exact copies, also of empty texts, always share a class.
 
-1. ProbMinHash gives each document 80 registers. Every shingle arrives again and
-   again, at exponential intervals that shrink with its count, each time at a
-   random register; a register keeps its earliest arrival. A shingle stops once
-   its next arrival is later than all registers.
+1. ProbMinHash gives each document 80 registers. Every distinct shingle arrives
+   again and again, at exponential intervals, each time at a random register; a
+   register keeps its earliest arrival. A shingle stops once its next arrival is
+   later than all registers. How often a text repeats a shingle plays no part, so
+   two texts agree on a register as often as their sets are similar.
 2. Documents that agree on all four registers of one of 20 bands share a bucket,
    which a pair at the least similarity misses three times in 100,000.
 3. Within a bucket, members are compared with a centre, not with each other.
@@ -54,7 +55,7 @@ def signatures(buffer: TextBuffer) -> np.ndarray:
     """A row of registers for each document: the shingle that arrived first at each, 0 where there is none."""
     values, owners = shingles_of(buffer)
     salted = values ^ mix(owners.astype(np.uint64) + np.uint64(1))
-    _, first, weights = np.unique(salted, return_index=True, return_counts=True)
+    _, first = np.unique(salted, return_index=True)
     values, owners = values[first], owners[first]
     earliest = np.full(buffer.count * REGISTERS, np.inf)
     winner = np.zeros(buffer.count * REGISTERS, np.uint64)
@@ -63,13 +64,13 @@ def signatures(buffer: TextBuffer) -> np.ndarray:
         if not len(values):
             return winner.reshape(-1, REGISTERS)
         bits = mix(values + np.uint64(arrival * 0xD1B54A32D192ED03 % 2**64))
-        times = times - np.log(((bits >> np.uint64(11)) + np.uint64(1)) * 2.0**-53) / weights
+        times = times - np.log(((bits >> np.uint64(11)) + np.uint64(1)) * 2.0**-53)
         at = owners * REGISTERS + (mix(bits) % np.uint64(REGISTERS)).astype(np.int64)
         np.minimum.at(earliest, at, times)
         won = times == earliest[at]
         winner[at[won]] = values[won]
         going = times < earliest.reshape(-1, REGISTERS).max(axis=1)[owners]
-        values, owners, weights, times = values[going], owners[going], weights[going], times[going]
+        values, owners, times = values[going], owners[going], times[going]
 
 
 def band_keys(buffer: TextBuffer) -> list[np.ndarray]:

@@ -52,6 +52,13 @@ def test_near_copies_share_a_class(spark, prose, odd_docs, no_docs):
     assert near_duplicate_classes(no_docs).collect() == []
 
 
+def test_copies_that_repeat_a_line_more_often_share_a_class(spark, prose):
+    pairs = [(prose(at, 300), "\n" + prose(-at, 12)) for at in range(1, 11)]
+    rows = [(at * 2 + more, text + line * (200 if more else 2)) for at, (text, line) in enumerate(pairs) for more in (0, 1)]
+    found = near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {row["doc_id"]: row["class_id"] for row in found} == {at: at // 2 * 2 for at in range(20)}
+
+
 def test_items_are_found_inside_long_documents(spark, prose, odd_docs):
     item, other = prose(1, 30), prose(2, 30)
     cut = " ".join(item.split()[:20])
