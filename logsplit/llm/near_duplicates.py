@@ -14,7 +14,10 @@ exact copies, also of empty texts, always share a class.
    which a pair at the least similarity misses three times in 100,000.
 3. Within a bucket, members are compared with a centre, not with each other.
    Buckets whose members aren't all connected go on to the next round with new
-   centres, until two rounds in a row find no new link.
+   centres, as long as rounds link many of the pairs that they compare.
+4. An exact join finds every link that is left between members of the buckets
+   that still hold several classes. It puts each set's rarest shingles first: the
+   place of the first shingle that two sets share limits how many they can share.
 
 Identical texts are one node throughout, named by the digest of the text.
 """
@@ -22,9 +25,11 @@ Identical texts are one node throughout, named by the digest of the text.
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Iterator
 from itertools import count
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +40,10 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 20, 4
 REGISTERS = BANDS * ROWS
+#: Rounds go on while they link more than one in so many pairs.
+PAIRS_PER_LINK = 50
+#: Shingles are counted by so many of their hashes; the counts only set an order.
+SLOTS = 1 << 20
 
 
 def shingles_of(buffer: TextBuffer) -> tuple[np.ndarray, np.ndarray]:
@@ -149,22 +158,21 @@ def _components(bands: DataFrame, shingles: DataFrame, path: str) -> DataFrame:
     """``node, class`` of all nodes that share a bucket with another."""
     members = bands.withColumn("class", F.col("node"))
     nodes = shingles.select("node", F.col("node").alias("class"))
-    quiet = 0
     for turn in count():
         pairs = written(_pairs(members, turn), f"{path}/pairs-{turn}")
         found = written(_similar(pairs, shingles), f"{path}/links-{turn}")
-        if found.isEmpty():
-            quiet += 1
-            if quiet == 2 or pairs.isEmpty():
-                return nodes
-            continue
-        quiet = 0
-        # Only buckets that still hold several classes go on to the next round.
         merged = connected(found, f"{path}/merged-{turn}").toDF("class", "merged")
         members, nodes = _renamed(members, merged), _renamed(nodes, merged)
+        # Only buckets that still hold several classes go on.
         mixed = members.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high"))
         members = members.join(mixed.where("low != high").select("band"), "band", "left_semi")
         members = written(members, f"{path}/members-{turn}")
+        if found.count() * PAIRS_PER_LINK <= pairs.count():
+            break
+    apart = shingles.join(members.select("node", "class").distinct(), "node")
+    pairs = written(_close_pairs(apart, _shingle_counts(shingles), path), f"{path}/pairs-left")
+    found = written(_similar(pairs, shingles), f"{path}/links-left")
+    return _renamed(nodes, connected(found, f"{path}/merged-left").toDF("class", "merged"))
 
 
 def _renamed(rows: DataFrame, merged: DataFrame) -> DataFrame:
@@ -195,12 +203,68 @@ def _pairs(members: DataFrame, turn: int) -> DataFrame:
     ).toDF("a", "b", "class_a", "class_b").distinct()
 
 
+def _enough(shared: Column, left: Column, right: Column) -> Column:
+    """Whether sets of two sizes with so many shared shingles are similar enough."""
+    return shared >= SIMILARITY * (left + right - shared)
+
+
+def _shingle_counts(shingles: DataFrame) -> np.ndarray:
+    """In how many sets the shingles of each slot are."""
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(SLOTS, np.int64)
+        for batch in batches:
+            total += np.bincount(batch.column("shingles").flatten().to_numpy() & (SLOTS - 1), minlength=SLOTS)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["slot", "n"])
+
+    sums = shingles.select("shingles").mapInArrow(tally, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n"))
+    sums = sums.toArrow()  # at most one row per slot
+    counts = np.zeros(SLOTS, np.int64)
+    counts[sums["slot"].to_numpy()] = sums["n"].to_numpy()
+    return counts
+
+
+def _close_pairs(sets: DataFrame, counts: np.ndarray, path: str) -> DataFrame:
+    """``a, b, class_a, class_b``: all pairs of different classes that can be similar enough.
+
+    All sets list their shingles in one order, the rarest first. If the first one
+    that two sets share is at some place in each, they share no more than what
+    follows it in either. Similar sets so meet at a shingle near the start of both,
+    and for the smaller set, within the first ninth.
+    """
+    shared = sets.sparkSession.sparkContext.broadcast(counts)
+
+    def order():
+        def starts(batch):
+            values = batch.column("shingles").flatten().to_numpy()
+            sizes = batch.column("shingles").value_lengths().to_numpy().astype(np.int64)
+            owners = np.repeat(np.arange(len(sizes)), sizes)
+            values = values[np.lexsort((values, shared.value[values & (SLOTS - 1)], owners))]
+            left = np.cumsum(sizes)[owners] - np.arange(len(values))
+            near = left >= SIMILARITY * sizes[owners]
+            edges = np.cumsum(np.bincount(owners[near], minlength=len(sizes)))
+            return [sizes, np.split(values[near], edges[:-1]) if len(sizes) else []]
+
+        return starts
+
+    ordered = written(add_columns(sets, ["node", "class"], order, "size long, rarest array<int>"), f"{path}/rarest")
+    places = ordered.select("node", "class", "size", F.posexplode("rarest").alias("at", "shingle"))
+    places = places.select("shingle", "node", "class", "size", (F.col("size") - F.col("at")).alias("rest"))
+    small, large = places.where(_enough(F.col("rest"), F.col("size"), F.col("size"))).alias("a"), places.alias("b")
+    ascending = F.struct("a.size", "a.node") < F.struct("b.size", "b.node")
+    close = _enough(F.least("a.rest", "b.rest"), F.col("a.size"), F.col("b.size"))
+    apart = F.col("a.class") != F.col("b.class")
+    pairs = small.join(large, (F.col("a.shingle") == F.col("b.shingle")) & apart & ascending & close)
+    return pairs.select("a.node", "b.node", "a.class", "b.class").toDF("a", "b", "class_a", "class_b").distinct()
+
+
 def _similar(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
     """The classes of those pairs whose shingle sets are similar enough."""
     left = shingles.select(F.col("node").alias("a"), F.col("shingles").alias("left"))
     right = shingles.select(F.col("node").alias("b"), F.col("shingles").alias("right"))
     both = pairs.join(left, "a").join(right, "b").withColumn("shared", F.size(F.array_intersect("left", "right")))
-    similar = F.col("shared") >= SIMILARITY * (F.size("left") + F.size("right") - F.col("shared"))
+    similar = _enough(F.col("shared"), F.size("left"), F.size("right"))
     return both.where(similar).select(F.col("class_a").alias("a"), F.col("class_b").alias("b")).distinct()
 
 

@@ -59,6 +59,23 @@ def test_copies_that_repeat_a_line_more_often_share_a_class(spark, prose):
     assert {row["doc_id"]: row["class_id"] for row in found} == {at: at // 2 * 2 for at in range(20)}
 
 
+def test_copies_at_the_edge_of_a_large_group_are_linked(spark, prose):
+    base = prose(1, 200).split()
+
+    def edited(doc, places):
+        return " ".join(f"edit{doc}x{at}" if at in places else word for at, word in enumerate(base))
+
+    # Each later row is similar enough to one of the first 500 only, whose edit it keeps.
+    rows = [(doc, edited(doc, {10 + doc % 180})) for doc in range(500)]
+    for doc in range(30):
+        own = rows[doc][1].split()
+        for at in (50, 80, 110, 140):
+            own[at + doc % 7] = f"edge{doc}x{at}"
+        rows.append((500 + doc, " ".join(own)))
+    found = near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(row["class_id"], row["class_size"]) for row in found} == {(0, 530)}
+
+
 def test_items_are_found_inside_long_documents(spark, prose, odd_docs):
     item, other = prose(1, 30), prose(2, 30)
     cut = " ".join(item.split()[:20])
