@@ -13,8 +13,8 @@ The store is a folder with two Parquet tables that any Spark job can read:
 
 The tokenizer must be a byte-level BPE whose words carry their leading space.
 Cutting a text at single spaces then never changes its ids, so each piece is
-encoded once and looked up afterwards. Strings that spell a special token are
-ordinary text.
+encoded once and looked up afterwards. A text that spells one of the tokenizer's
+added tokens, such as an end mark, goes through the whole tokenizer instead.
 A null text counts as empty, and every document ends with ``end_id``. Rows with
 a null ``doc_id`` come first, and rows that share one lie next to each other.
 """
@@ -63,7 +63,8 @@ class PieceEncoder:
 
     def __init__(self, tokenizer_json: str, width: str):
         tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._model = tokenizer.model
+        self._tokenizer, self._model, self._width = tokenizer, tokenizer.model, width
+        self._added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         self._bytes = [bytes(x) for x in np.arange(tokenizer.get_vocab_size(), dtype=width)[:, None]]
         self._known: dict[str, bytes] = {}  # by what follows a space
         self._words: dict[str, bytes] = {}
@@ -79,6 +80,8 @@ class PieceEncoder:
         """The text's ids as integers of the numpy type ``width``."""
         if not text:
             return b""
+        if any(token in text for token in self._added):
+            return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, self._width).tobytes()
         first, *parts = text.split(" ")
         found = list(map(self._known.get, parts))
         if None in found:

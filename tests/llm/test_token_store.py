@@ -7,7 +7,7 @@ from tokenizers import Tokenizer
 
 from logsplit.llm.queries import tokenizer_json
 from logsplit.llm.rows import new_folder
-from logsplit.llm.token_store import pack, read_tokens, unpack, write_tokens
+from logsplit.llm.token_store import PieceEncoder, pack, read_tokens, unpack, write_tokens
 
 pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a folder of tokenizers")
 
@@ -34,6 +34,15 @@ def test_store_holds_the_ids_of_each_whole_text_in_order(spark, odd_docs, texts_
         start += row["n_tokens"]
 
 
+def test_texts_that_spell_an_added_token_get_its_id():
+    # Made up for the test: an end mark inside a text.
+    text = "one page <|endoftext|> another  page<|endoftext|>"
+    ids = np.frombuffer(PieceEncoder(tokenizer_json(), "<u4").encode(text), "<u4").tolist()
+    whole = Tokenizer.from_str(tokenizer_json())
+    assert ids == whole.encode(text, add_special_tokens=False).ids
+    assert ids.count(whole.token_to_id("<|endoftext|>")) == 2
+
+
 def test_no_documents_make_an_empty_store(spark, no_docs):
     path = new_folder(spark, "test-tokens")
     write_tokens(no_docs, path, tokenizer_json())
