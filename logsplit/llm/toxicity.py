@@ -1,10 +1,13 @@
 """Score documents for toxicity, also where words are written to slip past a filter.
 
 Disguised words are treated as the output of a noisy channel: letters replaced by
-look-alikes (``1d10t``), repeated (``looooser``) or set apart (``t r a s h``). Each
-such word becomes a lattice of the letters that it may stand for, and Viterbi finds
-the likeliest path under a character model (trigrams counted over all documents).
-The restored words are scored with the rest of the text.
+look-alikes (``1d10t``), repeated (``looooser``) or set apart (``t r a s h``,
+``t.r.a.s.h``). Each such word becomes a lattice of the letters that it may stand for,
+and Viterbi finds the likeliest path under a character model (trigrams counted over all
+documents). Where letters are set apart a word may also end, so a run of them can hold
+several words; as the model can miss an end, any of the letters counts as the start of a
+word whose first four letters or more are a mark. The restored words are scored with the
+rest of the text. A number without any letter stays a number.
 
 The scorer learns from labelled documents which word beginnings mark a toxic text,
 by being there at all or by being frequent. A mark must be much more common in toxic
@@ -15,7 +18,8 @@ A null text counts as empty and gets the lowest score.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -24,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logsplit.llm.arrays import NOT_SPACE, TextBuffer, buffers, byte_table
+from logsplit.llm.arrays import ALNUM, NOT_SPACE, TextBuffer, buffers, byte_table
 from logsplit.llm.rows import add_columns, texts
 
 #: Labelled documents that the marks are learnt from at most.
@@ -55,6 +59,11 @@ LOOKALIKES = {
     "(": "c",
 }
 _SEPARATORS = " .-_*"
+_APART = NOT_SPACE & ~byte_table(_SEPARATORS.encode())
+_GAP = re.compile(r"[\s.\-_*]+")
+_REPEATED = re.compile(r"(.)\1{3,}")
+#: Longer disguises are restored in pieces of so many characters, each half over the one before.
+PIECE = 80
 _LETTERS = byte_table(b"abcdefghijklmnopqrstuvwxyz" + bytes(range(128, 256)))
 _DISGUISES = byte_table("".join(LOOKALIKES).encode())
 #: Classes of the character model: 0 for white space and punctuation, a to z, and 27 for any other letter.
@@ -88,19 +97,40 @@ class Restorer:
 
     def __init__(self, model: np.ndarray):
         self._model = model
-        self.restore = lru_cache(100_000)(self._restore)
+        self._restored = lru_cache(100_000)(self._restore)
+
+    def restore(self, text: str) -> str:
+        """The likeliest plain words, and all of a short text as one word."""
+        first, *later = self._pieces(text)
+        # A later piece may start inside a word, which the piece before it holds from its start.
+        words = [first, *(piece.partition(" ")[2] for piece in later)]
+        if " " in first:
+            words.append(self._restored(_GAP.sub("", text)[: PIECE // 2]))
+            words.append(words[-1][1:])  # the first letter may be a word of its own, such as an article
+        return " ".join(words)
+
+    def starts(self, text: str) -> str:
+        """What follows each letter of the restored text, as far as marks go."""
+        pieces = [piece.replace(" ", "") for piece in self._pieces(text)]
+        return " ".join(piece[at : at + PREFIXES[-1]] for piece in pieces for at in range(len(piece)))
+
+    def _pieces(self, text: str) -> list[str]:
+        text = _REPEATED.sub(r"\1\1\1", _GAP.sub(" ", text).strip())
+        return [self._restored(text[at : at + PIECE]) for at in range(0, max(len(text) - PIECE // 2, 1), PIECE // 2)]
 
     def _restore(self, word: str) -> str:
-        """The likeliest plain word. States are the last two classes, with the best path to each."""
+        """The likeliest path. States are the last two classes, with the best path to each."""
         best = {(0, 0): (0.0, "")}
         previous = ""
-        for char in word.strip(_SEPARATORS):
-            if char in _SEPARATORS:
+        for char in word.strip():
+            if char == " ":  # a word may end here
+                for (a, b), (score, text) in list(best.items()):
+                    _offer(best, (b, 0), score + self._model[a, b, 0], text + " ")
                 continue
             choices = LOOKALIKES.get(char, char)
             after: dict[tuple[int, int], tuple[float, str]] = {}
             for (a, b), (score, text) in best.items():
-                if char == previous and text:  # a repeated letter may be one letter
+                if char == previous and text and text[-1] != " ":  # a repeated letter may be one letter
                     _offer(after, (a, b), score - 1.0, text)
                 for letter in choices:
                     code = ord(letter) - 96 if "a" <= letter <= "z" else 27 if letter.isalpha() else 0
@@ -114,8 +144,8 @@ def _offer(states: dict, state: tuple[int, int], score: float, text: str) -> Non
         states[state] = score, text
 
 
-def disguised(buffer: TextBuffer) -> list[tuple[int, str]]:
-    """Words with look-alikes, tripled letters or letters set apart, and their documents."""
+def disguised(buffer: TextBuffer) -> tuple[list[tuple[int, str]], list[tuple[int, str]]]:
+    """Words with look-alikes or tripled letters, and runs of letters set apart, each with its document."""
     data = buffer.data
     starts, ends, owners = buffer.runs(NOT_SPACE)
     letters = np.concatenate([[0], np.cumsum(_LETTERS[data])])
@@ -124,16 +154,19 @@ def disguised(buffer: TextBuffer) -> list[tuple[int, str]]:
     triple[3:] = np.cumsum((data[2:] == data[1:-1]) & (data[1:-1] == data[:-2]) & _LETTERS[data[2:]])[: len(data) - 2]
     triple[:3] = 0
     n_letters, n_alike = letters[ends] - letters[starts], alike[ends - 1] - alike[starts]
-    odd = (n_letters > 1) & (ends - starts < 40) & ((n_alike > 0) | (triple[ends] > triple[np.minimum(starts + 2, ends)]))
-    out = [(owners[at], _text(data, starts[at], ends[at])) for at in np.flatnonzero(odd)]
-    # Four or more single letters in a row.
-    single = (ends - starts == 1) & (_LETTERS | _DISGUISES)[data[starts]]
-    edges = np.flatnonzero(np.diff(single.astype(np.int8), prepend=0, append=0)).reshape(-1, 2)
-    for first, last in edges[edges[:, 1] - edges[:, 0] >= 4]:
-        if owners[first] == owners[last - 1] and last - first < 40:
-            # The first letter may be a word of its own, such as an article.
-            out += [(owners[first], _text(data, starts[at], ends[last - 1])) for at in (first, first + 1)]
-    return out
+    odd = (n_letters > 0) & ((n_alike > 0) | (triple[ends] > triple[np.minimum(starts + 2, ends)]))
+    words = [(owners[at], _text(data, starts[at], ends[at])) for at in np.flatnonzero(odd)]
+    # Four or more single letters in a row, with any separators between them and any signs after the last.
+    starts, ends, owners = buffer.runs(_APART)
+    inside = np.concatenate([[0], np.cumsum(ALNUM[data])])
+    single = (_LETTERS | _DISGUISES)[data[starts]] & (inside[ends] == inside[starts + 1])
+    same = np.diff(owners, prepend=-1) == 0
+    run = np.cumsum(~(single & same & np.concatenate([[False], single[:-1]])))[single]
+    at = np.flatnonzero(single)
+    first = np.flatnonzero(np.diff(run, prepend=-1))
+    last = np.flatnonzero(np.diff(run, append=-1))
+    long = [(a, b) for a, b in zip(at[first], at[last], strict=True) if b - a >= 3 and letters[ends[b]] > letters[starts[a]]]
+    return words, [(owners[a], _text(data, starts[a], starts[b] + 1)) for a, b in long]
 
 
 def _text(data: np.ndarray, start: int, end: int) -> str:
@@ -163,13 +196,22 @@ def with_frequent(marks: np.ndarray, owners: np.ndarray, n_words: np.ndarray) ->
 def restored_marks(restorer: Restorer, batch: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """For each buffer the marks of its plain and restored words, their documents, and each document's words."""
     for _, buffer in buffers(batch, lower=True):
-        extra: list[list[str]] = [[] for _ in range(buffer.count)]
-        for owner, word in disguised(buffer):
-            extra[owner].append(restorer.restore(word))
+        words, runs = disguised(buffer)
         marks, owners = word_marks(buffer)
-        more, of = word_marks(TextBuffer([" ".join(words).encode("utf-8", "replace") for words in extra]))
+        more, of = _marks_once([*words, *runs], restorer.restore, PREFIXES[0])
+        inner, within = _marks_once(runs, restorer.starts, PREFIXES[1])
         n_words = buffer.per_text(owners[marks & 7 == PREFIXES[0]])
-        yield np.concatenate([marks, more]), np.concatenate([owners, of]), n_words
+        yield np.concatenate([marks, more, inner]), np.concatenate([owners, of, within]), n_words
+
+
+def _marks_once(
+    found: list[tuple[int, str]], restore: Callable[[str], str], least: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Marks of ``least`` bytes or more in restored texts, each once for a text, and their documents."""
+    marks, of = word_marks(TextBuffer([restore(text).encode("utf-8", "replace") for _, text in found]))
+    long = marks & 7 >= least
+    pairs = np.unique(of[long] << 32 | marks[long])
+    return pairs & (2**32 - 1), np.array([owner for owner, _ in found], np.int64)[pairs >> 32]
 
 
 def learn_marks(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:

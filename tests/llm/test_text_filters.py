@@ -100,3 +100,17 @@ def test_disguised_words_are_restored_and_scored(spark, prose, no_docs):
     scores = {row["doc_id"]: row["score"] for row in toxicity.score_toxicity(docs, labels, ["doc_id"]).collect()}
     assert [scores[at] >= 0.3 for at in (1_000, 1_001, 1_002, 1_003, 2_000)] == [True, True, True, False, False]
     assert toxicity.score_toxicity(no_docs, labels, ["doc_id"]).collect() == []
+
+
+def test_disguises_of_any_length_and_separator_are_restored(spark, prose):
+    # Made up for the test: insults, plain in training and disguised afterwards.
+    insults = ["you idiot", "you loser", "you trash"]
+    train = [(at, prose(at, 50) + f" {insults[at % 3]} " + prose(-at, 50)) for at in range(90)]
+    clean = [(at, prose(at, 100)) for at in range(90, 290)]
+    long = " ".join("you " * 20 + "idiot").replace("   ", " ")
+    forms = ["y o u i d i o t", "i.d.i.o.t", "i-d-i-o-t!", "1d107", "l" + "o" * 60 + "ser", long, "4 5 5 1 0 7", "plain"]
+    tests = [(1_000 + at, prose(at, 40) + f" {form} " + prose(-at, 40)) for at, form in enumerate(forms)]
+    docs = spark.createDataFrame([*train, *clean, *tests], "doc_id long, text string")
+    labels = spark.createDataFrame([(at, int(at < 90)) for at in range(290)], "doc_id long, label int")
+    scores = {row["doc_id"]: row["score"] for row in toxicity.score_toxicity(docs, labels, ["doc_id"]).collect()}
+    assert [form for at, form in enumerate(forms) if scores[1_000 + at] >= 0.3] == forms[:-2]
