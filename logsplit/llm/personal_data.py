@@ -2,13 +2,14 @@
 
 Patterns find the spans that stand alone. They lose numbers that touch, such as a
 phone number followed by a card number, since a pattern takes both as one run of
-digits and then rejects its length. A linear-chain conditional random field
-recovers those: it labels words by their shapes and their neighbours' shapes, is
+digits and then rejects its length. They also lose usual forms that they don't
+describe, such as a phone number without a country code. A linear-chain conditional
+random field recovers those: it labels words by their shapes and their neighbours' shapes, is
 trained here from a small table of labelled lines, and decodes many short runs of
 words at once with Viterbi. Only words with a digit or an ``@`` can be part of a
 span, so only runs of such words are decoded. Spans that the field proposes must
-pass the same checks of length and checksum as the patterns', and never replace a
-pattern's span.
+pass the same checks of digit count, checksum and address range as the patterns',
+but need not have a pattern's form. They never replace a pattern's span.
 
 Offsets are code points, ends exclusive. A null text has no spans.
 """
@@ -33,6 +34,12 @@ _PATTERNS = {
     "card": re.compile(r"[0-9](?:[\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
+#: What the field's spans may consist of.
+_FORMS = {
+    "ip": _PATTERNS["ip"],
+    "card": re.compile(r"[0-9][\x20.0-9-]+[0-9]"),
+    "phone": re.compile(r"[+(]?[0-9][\x20()./0-9-]+[0-9]"),
+}
 _NAME_CHARS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 
 #: Invented lines, each with its spans marked as {kind:text}.
@@ -57,6 +64,22 @@ LABELLED_LINES = (
     "{phone:+1 (201) 555-0143} 12 {card:4539148803436467} 7",
     "version 4.0 build 20240517 id 99120 {card:6011000990139424} 3",
     "{card:6011000990139424} 20240517 {phone:+1 (201) 555-0143} 2024",
+    "call {phone:(201) 555-0143} today",
+    "{phone:(305) 555-0199} {phone:(412) 555-0121}",
+    "{phone:(201) 555-0143} {card:4539148803436467}",
+    "{card:4539 1488 0343 6467} {phone:(201) 555-0143}",
+    "call {phone:(201)555-0143} or {phone:201-555-0143} today",
+    "call {phone:201.555.0143} or {phone:201 555 0143} today",
+    "{phone:201-555-0143} {phone:305-555-0199}",
+    "{phone:1-201-555-0143} or {phone:1 201 555 0143} or {phone:1 (201) 555-0143}",
+    "{phone:020 7946 0958} or {phone:030 9018 2000} or {phone:01632 960 123}",
+    "{ip:10.20.30.40} {phone:201-555-0143} {email:bob42@example.org}",
+    "isbn 978-0-306-40615-7 and 9780306406157 or 0-306-40615-2 and 0306406152",
+    "from 2024-05-17 2024-05-18 to 2024-05-17 1030 or 17.05.2024 18.05.2024",
+    "at 1715939445 and 1715939445123 or 20240517103045 and 2024-05-17-10-30-45",
+    "sums 100 200 300 400 and 1200 1300 1400 and 120 340 5600 780 and 1234567890",
+    "counts 110 220 330 440 550 and 125 250 375 500 or 101 202 303 404 in all",
+    "1990 1991 1992 and 10 20 30 40 50 and 100-200 300-400 and 1234.5678 9012.3456",
 )
 _MARK = re.compile(r"\{(\w+):([^}]*)\}")
 _WORD = re.compile(r"(?<!\S)\S*[0-9@]\S*(?:\x20\S*[0-9@]\S*)*")
@@ -104,7 +127,7 @@ def _order(span: Span) -> tuple[int, int, int]:
 
 def _shape(word: str) -> list[str]:
     """What the field sees of a word."""
-    word = word[:64]
+    word = word[:64].rstrip(".,;:!?") or word[:64]
     shape = re.sub(r"[^\W\d_]+", "a", re.sub(r"[0-9]", "9", word))
     n = len(_digits(word))
     size = "0" if not n else "1-2" if n < 3 else "3-5" if n < 6 else "6-13" if n < 14 else "14-19" if n < 20 else "20+"
@@ -202,7 +225,7 @@ def _features(words: list[str]) -> Iterator[list[str]]:
     for at, own in enumerate(shapes):
         before = shapes[at - 1] if at else ["start"] * 3
         after = shapes[at + 1] if at + 1 < len(shapes) else ["end"] * 3
-        yield [*own, f"before {before[1]}", f"before {before[2]}", f"after {after[1]}", f"after {after[2]}"]
+        yield [*own, *(f"before {shape}" for shape in before[:3]), *(f"after {shape}" for shape in after[:3])]
 
 
 def _labelled_runs(line: str) -> Iterator[tuple[list[str], list[int]]]:
@@ -227,8 +250,9 @@ def add_field_spans(field: ShapeField, batch: list[str], found: list[list[Span]]
     runs, places = [], []
     for at, text in enumerate(batch):
         for run in _WORD.finditer(text):
-            # One word, or a run that one span fills, has nothing left to find.
-            if " " in run.group() and not any(a <= run.start() and run.end() <= b for a, b, _ in found[at]):
+            # A run with too few digits and no address, or that one span fills, has nothing left to find.
+            long = len(_digits(run.group())) >= 10 or " " in run.group() and ("@" in run.group() or "." in run.group())
+            if long and not any(a <= run.start() and run.end() <= b for a, b, _ in found[at]):
                 words = [(run.start() + m.start(), m.group()) for m in re.finditer(r"\S+", run.group())]
                 runs.append([word for _, word in words])
                 places.append((at, words))
@@ -261,7 +285,7 @@ def _joined(words: list[tuple[int, str]], states: list[int]) -> Iterator[Span]:
 def _fits(kind: str, text: str) -> bool:
     if kind == "email":
         return [(0, len(text), "email")] == [span for span in pattern_spans(text) if span[2] == "email"]
-    return bool(_PATTERNS[kind].fullmatch(text))
+    return bool(_FORMS[kind].fullmatch(text))
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:

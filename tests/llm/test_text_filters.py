@@ -49,6 +49,16 @@ def test_touching_numbers_are_found_beside_the_patterns_spans():
     }
 
 
+def test_phones_without_a_country_code_are_found():
+    # Made up for the test: invented numbers that no one has.
+    phones = ["(212) 555-0187", "212-555-0187", "212.555.0187", "212 555 0187", "(212)555-0187"]
+    others = ["2023-11-02 2023-11-03", "1699999999", "978-1-4028-9462-6", "300 500 700 900", "20231102101112"]
+    batch = [f"reach us at {text}, or write" for text in [*phones, *others]]
+    spans = personal_data.add_field_spans(personal_data.ShapeField(), batch, [personal_data.pattern_spans(x) for x in batch])
+    found = [[text[a:b] for a, b, kind in own if kind == "phone"] for text, own in zip(batch, spans, strict=True)]
+    assert found == [*([phone] for phone in phones), *([] for _ in others)]
+
+
 @pytest.mark.parametrize("text", ["a@b@c.d", "a@b.c@d.e.f", "@x.y", "1.2.3.4.5.6.7.8", "x@y", "+" * 50_000, "1" * 200_000, "a" * 200_000])
 def test_addresses_match_the_plain_pattern(text):
     plain = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
