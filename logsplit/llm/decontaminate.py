@@ -3,7 +3,9 @@
 An item counts as leaked into a document when the document holds at least 80% of
 the item's distinct five-word shingles, however long the document is. Words are
 lower-cased runs of letters and digits, so punctuation and line breaks don't hide
-a copy. Items of fewer than five words have no shingle and match nothing.
+a copy. In scripts that don't put spaces between words, each character is a word.
+An item of fewer than five words is a single shingle if it has ``SHORT_BYTES`` or
+more; a shorter one is too common a phrase to tell a copy by, and matches nothing.
 
 Items are partitioned by size: each keeps a MinHash sketch of its smallest
 shingle fingerprints, as many as a document with enough of the item can't avoid
@@ -16,17 +18,25 @@ larger benchmark is taken in several blocks.
 from __future__ import annotations
 
 import math
+import re
+import unicodedata
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logsplit.llm.arrays import ALNUM, TextBuffer, buffers, ngrams
+from logsplit.llm.arrays import ALNUM, RunningHash, TextBuffer, buffers, ngrams
 from logsplit.llm.rows import add_columns, texts
 
 SHINGLE_WORDS = 5
 CONTAINMENT = 0.8
 BLOCK_ITEMS = 50_000
+#: Letters and digits, in bytes, that an item of fewer than five words needs.
+SHORT_BYTES = 20
+
+#: Thai, Lao, Burmese, Khmer, kana and Chinese characters.
+_UNSPACED = re.compile("([\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff])")
+_SIGNS = re.compile("[" + "".join(chr(x) for x in range(128, 1 << 16) if unicodedata.category(chr(x))[0] in "PSZ") + "]")
 
 
 class ItemIndex:
@@ -34,8 +44,12 @@ class ItemIndex:
 
     def __init__(self, item_ids: list[int], item_texts: list[str | None]):
         values, items = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-        for part, buffer in buffers(item_texts, lower=True):
+        self._short: set[int] = set()
+        for part, buffer in buffers(spaced(item_texts), lower=True):
             shingles, owners = shingles_of(buffer)
+            whole, short, n_words = short_items(buffer)
+            self._short.update(n_words.tolist())
+            shingles, owners = np.concatenate([shingles, whole]), np.concatenate([owners, short])
             pairs = np.unique(np.rec.fromarrays([owners + part.start, shingles]))
             items.append(pairs.f0)
             values.append(pairs.f1)
@@ -54,7 +68,7 @@ class ItemIndex:
     def search(self, buffer: TextBuffer) -> list[list[int]]:
         """For each document the ids of the items that it holds, ascending."""
         found: list[list[int]] = [[] for _ in range(buffer.count)]
-        shingles, owners = shingles_of(buffer)
+        shingles, owners = shingles_of(buffer, SHINGLE_WORDS, *sorted(self._short))
         if not len(self.sketch) or not len(shingles):
             return found
         near = np.flatnonzero(self._near[shingles >> np.uint64(42)])
@@ -70,10 +84,29 @@ class ItemIndex:
         return found
 
 
-def shingles_of(buffer: TextBuffer) -> tuple[np.ndarray, np.ndarray]:
+def spaced(batch: list[str | None]) -> list[str | None]:
+    """The texts with spaces for signs beyond ASCII, and around characters that are words."""
+    return [text if not text or text.isascii() else _UNSPACED.sub(r" \1 ", _SIGNS.sub(" ", text)) for text in batch]
+
+
+def shingles_of(buffer: TextBuffer, *sizes: int) -> tuple[np.ndarray, np.ndarray]:
+    """Fingerprints of so many words in a row (five by default) and their documents, in order of document."""
+    starts, ends, owners = buffer.runs(ALNUM)
+    words = buffer.hash.slices(starts, ends)
+    found = [ngrams(words, owners, size) for size in sizes or [SHINGLE_WORDS]]
+    values, of = np.concatenate([values for values, _ in found]), np.concatenate([owners[at] for _, at in found])
+    order = np.argsort(of, kind="stable") if len(found) > 1 else slice(None)
+    return values[order], of[order]
+
+
+def short_items(buffer: TextBuffer) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Fingerprints of whole items of fewer than five words but enough letters, the items, and their numbers of words."""
     starts, ends, owners = buffer.runs(ALNUM)
-    values, at = ngrams(buffer.hash.slices(starts, ends), owners, SHINGLE_WORDS)
-    return values, owners[at]
+    n_words, size = buffer.per_text(owners), buffer.per_text(owners, ends - starts)
+    items = np.flatnonzero((n_words > 0) & (n_words < SHINGLE_WORDS) & (size >= SHORT_BYTES))
+    first = np.searchsorted(owners, items)
+    words = RunningHash(buffer.hash.slices(starts, ends))
+    return words.slices(first, first + n_words[items]), items, n_words[items]
 
 
 def _among(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -94,7 +127,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, keep: list[str]) -> DataFrame:
         index = found.sparkSession.sparkContext.broadcast(ItemIndex(rows["item_id"].tolist(), rows["text"].tolist()))
 
         def search(index=index):
-            return lambda batch: [[x for _, part in buffers(texts(batch), lower=True) for x in index.value.search(part)]]
+            return lambda batch: [[x for _, part in buffers(spaced(texts(batch)), lower=True) for x in index.value.search(part)]]
 
         found = add_columns(found, found.columns, search, "more array<long>")
         found = found.withColumn("leaked_items", F.array_sort(F.array_union("leaked_items", "more"))).drop("more")

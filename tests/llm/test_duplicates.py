@@ -88,6 +88,19 @@ def test_items_are_found_inside_long_documents(spark, prose, odd_docs):
     assert find_leaks(odd_docs, items.limit(0), odd_docs.columns).count() == odd_docs.count()
 
 
+def test_short_items_and_scripts_without_spaces_are_found(spark, prose):
+    items = [(1, "床前明月光，疑是地上霜。举头望明月"), (2, "Photosynthesis, chlorophyll?"), (3, "one of")]
+    docs = [
+        (1, "唐诗：床前明月光\n疑是地上霜，举头望明月，低头思故乡。"),
+        (2, f"{prose(1, 50)} photosynthesis “chlorophyll” {prose(2, 50)}"),
+        (3, "one of 明月光"),
+    ]
+    docs = spark.createDataFrame(docs, "doc_id long, text string")
+    items = spark.createDataFrame(items, "item_id long, text string")
+    found = {row["doc_id"]: row["leaked_items"] for row in find_leaks(docs, items, ["doc_id"]).collect()}
+    assert found == {1: [1], 2: [2], 3: []}
+
+
 def test_mixture_keeps_every_document_and_meets_its_budgets(spark, prose, odd_docs, no_docs):
     rows = [(at, "one two three four", "large" if at % 10 else "small") for at in range(3_000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
