@@ -1,10 +1,11 @@
 """Mix sources to weights between their natural shares and an even split.
 
-A source with share p of all words gets the weight p**t / sum(p**t). The exponent
-t lies between 1 (natural shares) and 0 (an even split). The smallest t is taken
-at which the weights' entropy isn't over ``max_entropy`` (a share of its maximum)
-and no source is used more than ``max_epochs`` times. The budget is such that the
-source with the least need is used exactly once, so no document is lost.
+A source with share p of all words gets a weight in proportion to p**t. The exponent
+t lies between 1 (natural shares) and 0 (an even split). The largest source is used
+exactly once, so no document is lost, and a source that would be used more than
+``max_epochs`` times is held at that, without holding back the others. The smallest t
+is taken at which the weights' entropy isn't over ``max_entropy`` (a share of its
+maximum).
 
 A source that needs e epochs has every document floor(e) times. For the rest its
 documents, shuffled by a hash of ``doc_id``, are taken until the budget is met.
@@ -17,31 +18,32 @@ text has no words, and rows that share a ``doc_id`` are taken together.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MAX_EPOCHS = 1.25
+MAX_EPOCHS = 4.0
 MAX_ENTROPY = 0.98
 #: Blocks of documents in one source, as a power of two.
 BLOCK_BITS = 12
 _STEPS, _ROUNDS = 16, 5
 
 
+def _epochs(exponent: Column, max_epochs: float) -> Column:
+    """How often a source is used, from its words relative to the largest source's."""
+    return F.least(F.lit(float(max_epochs)), F.pow("relative", exponent - 1))
+
+
 def find_exponent(shares: DataFrame, max_epochs: float, max_entropy: float) -> float:
-    """The smallest exponent that keeps both limits, from the sources' shares ``p``; 16 are tried at a time."""
+    """The smallest exponent that keeps the entropy's limit, from ``relative``; 16 are tried at a time."""
     n_sources = shares.count()
     low, high = 0.0, 1.0
     for _ in range(_ROUNDS if n_sources > 1 else 0):
         tried = [low + (high - low) * step / _STEPS for step in range(_STEPS + 1)]
-        power, repeats = F.pow("p", "t"), F.pow("p", F.col("t") - 1)
-        tests = shares.withColumn("t", F.explode(F.array(*map(F.lit, tried)))).groupBy("t")
-        tests = tests.agg(
-            F.sum(power).alias("z"),
-            F.sum(power * F.col("t") * F.log("p")).alias("s"),
-            (F.max(repeats) / F.min(repeats)).alias("epochs"),
-        )
+        tests = shares.withColumn("t", F.explode(F.array(*map(F.lit, tried))))
+        tests = tests.withColumn("used", F.col("relative") * _epochs(F.col("t"), max_epochs)).groupBy("t")
+        tests = tests.agg(F.sum("used").alias("z"), F.sum(F.col("used") * F.log("used")).alias("s"))
         entropy = (F.log("z") - F.col("s") / F.col("z")) / F.log(F.lit(float(n_sources)))
-        fits = tests.where((entropy <= max_entropy) & (F.col("epochs") <= max_epochs)).agg(F.min("t")).first()[0]
+        fits = tests.where(entropy <= max_entropy + 1e-9).agg(F.min("t")).first()[0]
         high = 1.0 if fits is None else fits
         low = max((t for t in tried if t < high), default=high)
     return high
@@ -50,17 +52,14 @@ def find_exponent(shares: DataFrame, max_epochs: float, max_entropy: float) -> f
 def source_weights(words: DataFrame, max_epochs: float = MAX_EPOCHS, max_entropy: float = MAX_ENTROPY) -> DataFrame:
     """``source, weight, epochs, budget`` from rows of ``source, words``; ``budget`` is the words beyond whole epochs."""
     sums = words.groupBy("source").agg(F.sum("words").alias("words"))
-    total = F.lit(float(sums.agg(F.sum("words")).first()[0] or 1))
-    shares = sums.where("words > 0").select("source", "words", (F.col("words") / total).alias("p"))
-    exponent = F.lit(find_exponent(shares, max_epochs, max_entropy))
-    scale = shares.agg(F.sum(F.pow("p", exponent)), F.min(F.pow("p", exponent - 1))).first()
-    z, least = (F.lit(x or 1.0) for x in scale)
-    shares = shares.select(
-        "source",
-        (F.pow("p", exponent) / z).alias("weight"),
-        # Rounding must not take a word from the source that is used exactly once.
-        F.greatest(F.lit(1.0), F.round(F.pow("p", exponent - 1) / least, 9)).alias("epochs"),
-    )
+    largest = F.lit(float(sums.agg(F.max("words")).first()[0] or 1))
+    shares = sums.where("words > 0").select("source", "words", (F.col("words") / largest).alias("relative"))
+    # Rounding must not take a word from the source that is used exactly once.
+    epochs = F.greatest(F.lit(1.0), F.round(_epochs(F.lit(find_exponent(shares, max_epochs, max_entropy)), max_epochs), 9))
+    shares = shares.withColumn("epochs", epochs)
+    used = F.col("relative") * F.col("epochs")
+    total = F.lit(shares.agg(F.sum(used)).first()[0] or 1.0)
+    shares = shares.select("source", (used / total).alias("weight"), "epochs")
     budget = F.round((F.col("epochs") - F.floor("epochs")) * F.col("words")).cast("long")
     weights = sums.join(shares, "source", "left").fillna({"weight": 0.0, "epochs": 1.0})
     return weights.select("source", "weight", "epochs", budget.alias("budget"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from logsplit.llm.decontaminate import find_leaks
 from logsplit.llm.line_runs import drop_repeated_lines
-from logsplit.llm.mixing import mix_sources, with_copies
+from logsplit.llm.mixing import mix_sources, source_weights, with_copies
 from logsplit.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from logsplit.llm.repeated_passages import WINDOW, cut_repeated_passages
 
@@ -112,3 +112,12 @@ def test_mixture_keeps_every_document_and_meets_its_budgets(spark, prose, odd_do
     assert mix_sources(docs, max_epochs=1.5).columns == docs.columns
     assert {row["text"] for row in mix_sources(odd_docs).collect()} == {row["text"] for row in odd_docs.collect()}
     assert mix_sources(no_docs).collect() == []
+
+
+def test_a_tiny_source_does_not_hold_back_the_mixture(spark):
+    sizes = [("large", 330_000), *((f"usual {at}", 33_500) for at in range(20))]
+    words = spark.createDataFrame([*sizes, ("tiny", 100)], "source string, words long")
+    weights = {row["source"]: row for row in source_weights(words).collect()}
+    assert weights["large"]["epochs"] == 1 and weights["tiny"]["epochs"] == 4
+    assert weights["large"]["weight"] < 0.2
+    assert sum(row["weight"] for row in weights.values()) == pytest.approx(1)
