@@ -20,6 +20,7 @@ from logsplit.llm import (
     preference,
     repeated_passages,
     repetition,
+    token_counts,
     token_store,
     toxicity,
 )
@@ -27,6 +28,8 @@ from logsplit.llm.rows import new_folder
 from logsplit.sources.tables import read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+#: Longest document, in tokens, that fits a training sequence.
+MAX_TOKENS = 1024
 
 
 def tokenizer_json() -> str:
@@ -120,3 +123,9 @@ def repeated_lines_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines of each document repeat earlier ones, and the digest of what is left."""
     left = line_runs.drop_repeated_lines(read_table(spark, data_dir, "documents"))
     return left.select("doc_id", "n_lines", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes and tokens each document has, and whether it is too long for one training sequence."""
+    counts = token_counts.count_tokens(read_table(spark, data_dir, "documents"), tokenizer_json(), ["doc_id"])
+    return counts.withColumn("over_limit", F.col("n_tokens") > MAX_TOKENS)
