@@ -21,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logsplit.llm.rows import new_folder, set_aside, written
+
 MAX_EPOCHS = 4.0
 MAX_ENTROPY = 0.98
 #: Blocks of documents in one source, as a power of two.
@@ -73,7 +75,10 @@ def _drawn(docs: DataFrame) -> DataFrame:
 
 
 def with_copies(docs: DataFrame, max_epochs: float = MAX_EPOCHS, max_entropy: float = MAX_ENTROPY) -> DataFrame:
-    """All rows and columns, with the source's ``mix_weight`` and how often the mixture uses the row: ``mix_copies``."""
+    """All rows and columns, with the source's ``mix_weight`` and how often the mixture uses the row: ``mix_copies``.
+
+    These two must not be columns of ``docs``.
+    """
     words = F.coalesce(F.regexp_count("text", F.lit(r"\S+")), F.lit(0)).cast("long")
     rows = _drawn(docs.select("doc_id", "source", words.alias("words")))
     rows = rows.select(F.col("mix_source").alias("source"), "mix_place", "mix_block", "words")
@@ -91,12 +96,17 @@ def with_copies(docs: DataFrame, max_epochs: float = MAX_EPOCHS, max_entropy: fl
     plan = weights.join(last, "source", "left").select(
         F.col("source").alias("mix_source"), F.col("weight").alias("mix_weight"), "epochs", "until"
     )
+    # A stored plan, one row per source, has a known size: Spark then joins it without moving the texts.
+    plan = written(plan, new_folder(docs.sparkSession, "mixture"))
+    blocks.unpersist()
     more = F.coalesce(F.col("mix_place") <= F.col("until"), F.lit(False)).cast("long")
-    rows = _drawn(docs).join(plan, "mix_source").withColumn("mix_copies", F.floor("epochs") + more)
-    return rows.select(*docs.columns, "mix_weight", "mix_copies")
+    plain, columns = set_aside(docs, ["doc_id", "source"])
+    rows = _drawn(plain).join(plan, "mix_source").withColumn("copies", F.floor("epochs") + more)
+    return rows.select(*columns, "mix_weight", F.col("copies").alias("mix_copies"))
 
 
 def mix_sources(docs: DataFrame, max_epochs: float = MAX_EPOCHS, max_entropy: float = MAX_ENTROPY) -> DataFrame:
     """The mixture itself: every row as often as it is used, with the columns of ``docs``."""
-    rows = with_copies(docs, max_epochs, max_entropy)
-    return rows.withColumn("mix_copies", F.explode(F.sequence(F.lit(1), "mix_copies"))).select(*docs.columns)
+    plain, columns = set_aside(docs, ["doc_id", "source", "text"])
+    rows = with_copies(plain, max_epochs, max_entropy)
+    return rows.withColumn("mix_copies", F.explode(F.sequence(F.lit(1), "mix_copies"))).select(*columns)

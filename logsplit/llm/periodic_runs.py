@@ -26,8 +26,8 @@ from logsplit.llm.rows import add_columns, texts
 
 #: Periods and words that a run holds at least.
 LEAST_PERIODS, LEAST_WORDS = 4, 6
-#: Words that are looked at together; a longer text is looked at alone.
-WORDS_AT_ONCE = 500_000
+#: Bytes of text that are looked at together; a longer text is looked at alone.
+BYTES_AT_ONCE = 2 << 20
 
 COLUMNS = "n_words long, runs array<struct<start: long, length: long, period: long>>, collapsed string"
 
@@ -122,22 +122,26 @@ def find_periodic_runs(docs: DataFrame, keep: list[str]) -> DataFrame:
     """
 
     def measure(batch):
-        words = [(text or "").encode().split() for text in texts(batch)]
-        runs = [found for group in _groups(words) for found in find_runs(group)]
-        named = [[dict(zip(("start", "length", "period"), run, strict=True)) for run in own] for own in runs]
-        left = [collapse(*own).decode() for own in zip(words, runs, strict=True)]
-        return [[len(own) for own in words], named, left]
+        n_words, runs, left = [], [], []
+        for group in _groups(texts(batch)):
+            words = [text.split() for text in group]
+            found = find_runs(words)
+            n_words += map(len, words)
+            runs += [[dict(zip(("start", "length", "period"), run, strict=True)) for run in own] for own in found]
+            left += [collapse(*own).decode() for own in zip(words, found, strict=True)]
+        return [n_words, runs, left]
 
     return add_columns(docs.select(*{*keep, "text"}), keep, lambda: measure, COLUMNS)
 
 
-def _groups(words: list[list[bytes]]) -> Iterator[list[list[bytes]]]:
+def _groups(batch: list[str | None]) -> Iterator[list[bytes]]:
     held, size = [], 0
-    for own in words:
-        if held and size + len(own) > WORDS_AT_ONCE:
+    for text in batch:
+        raw = (text or "").encode()
+        if held and size + len(raw) > BYTES_AT_ONCE:
             yield held
             held, size = [], 0
-        held.append(own)
-        size += len(own)
+        held.append(raw)
+        size += len(raw)
     if held:
         yield held

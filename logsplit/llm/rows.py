@@ -7,7 +7,8 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -33,6 +34,15 @@ def add_columns(frame: DataFrame, keep: list[str], start: Callable[[], Compute],
     return frame.mapInArrow(run, StructType([*frame.select(*keep).schema.fields, *fields.fields]))
 
 
+def set_aside(docs: DataFrame, used: list[str]) -> tuple[DataFrame, list[Column]]:
+    """The columns that an operator doesn't use under neutral names, and what gives all columns back.
+
+    Whatever the operator adds then has a name of its own.
+    """
+    names = {name: name if name in used else f"aside_{at}" for at, name in enumerate(docs.columns)}
+    return docs.toDF(*names.values()), [F.col(plain).alias(name) for name, plain in names.items()]
+
+
 def texts(batch: pa.RecordBatch) -> list[str | None]:
     return batch.column("text").to_pylist()
 

@@ -23,7 +23,6 @@ from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -214,24 +213,21 @@ def _marks_once(
     return pairs & (2**32 - 1), np.array([owner for owner, _ in found], np.int64)[pairs >> 32]
 
 
-def learn_marks(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Marks in ascending order and the score of each, from documents with ``marks`` and ``label``."""
+def learn_marks(found: DataFrame, usual: float) -> tuple[np.ndarray, np.ndarray]:
+    """Marks in ascending order and the score of each, from documents with ``label`` and ``marks``.
 
-    def distinct(label: int) -> np.ndarray:
-        """Marks of the documents with a label. Near copies mostly share their least mark, and count once."""
-        own = [np.frombuffer(marks, np.uint32).astype(np.int64) for marks in rows["marks"][rows["label"] == label]]
-        pairs = [marks.min() >> 1 << 32 | marks for marks in own if len(marks)]
-        return np.unique(np.concatenate([np.zeros(0, np.int64), *pairs])) & (2**32 - 1)
-
-    names, hits = np.unique(distinct(1), return_counts=True)
-    clean, seen = np.unique(distinct(0), return_counts=True)
-    misses = np.zeros(len(names), np.int64)
-    _, at, of = np.intersect1d(names, clean, assume_unique=True, return_indices=True)
-    misses[at] = seen[of]
-    share = (hits + 0.5) / (hits + misses + 1)
-    usual = max((rows["label"] == 1).mean(), 0.05) if len(rows) else 1.0
-    chosen = (hits * np.log(share / usual) >= LEAST_EVIDENCE) & (share >= LEAST_SHARE)
-    return names[chosen], share[chosen]
+    ``usual`` is the share of toxic ones among the documents. Near copies mostly share
+    their least mark, and count once. Spark counts, and only the marks that are chosen
+    leave it: there is no more than one for each few marks of the toxic documents.
+    """
+    group = F.shiftright(F.array_min("marks"), 1).alias("group")
+    counts = found.select("label", group, F.explode("marks").alias("mark")).distinct()
+    counts = counts.groupBy("mark").agg(F.sum("label").alias("hits"), F.count("*").alias("seen")).where("hits > 0")
+    share = (F.col("hits") + 0.5) / (F.col("seen") + 1)
+    evidence = F.col("hits") * F.log(share / max(usual, 0.05))
+    chosen = counts.select("mark", share.alias("share")).where((evidence >= LEAST_EVIDENCE) & (share >= LEAST_SHARE))
+    chosen = chosen.toPandas().sort_values("mark")
+    return chosen["mark"].to_numpy(np.int64), chosen["share"].to_numpy(float)
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, keep: list[str]) -> DataFrame:
@@ -248,7 +244,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, keep: list[str]) -> DataF
                 names, owners = with_frequent(*found)
                 order = np.argsort(owners, kind="stable")
                 edges = np.searchsorted(owners[order], np.arange(1, len(found[2])))
-                out += [own.tobytes() for own in np.split(names[order].astype(np.uint32), edges)]
+                out += np.split(names[order], edges)
             return [out]
 
         return marks
@@ -256,7 +252,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, keep: list[str]) -> DataF
     known = labels.where("label IN (0, 1) AND doc_id IS NOT NULL").dropDuplicates(["doc_id"])
     sample = known.select("doc_id", "label").orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_LABELLED)
     sample = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-    names, scores = learn_marks(add_columns(sample, ["label"], find, "marks binary").toPandas())
+    usual = sample.agg(F.avg("label")).head()[0] or 0.0
+    names, scores = learn_marks(add_columns(sample, ["label"], find, "marks array<long>"), usual)
 
     def start():
         restorer = Restorer(model.value)
