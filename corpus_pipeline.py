@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from logsplit.llm import decontaminate, mixing, near_duplicates, token_store, toxicity
 from logsplit.llm.queries import tokenizer_json
-from logsplit.llm.rows import new_folder, written
+from logsplit.llm.rows import new_folder, set_aside, written
 from logsplit.sources.tables import read_table
 
 #: Documents that score as high are rejected.
@@ -21,8 +21,9 @@ TOXIC_SCORE = 0.3
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the labelled examples in ``labels`` don't mark as toxic."""
     labels = read_table(spark, data_dir, "labels").select("doc_id", F.col("toxic").alias("label"))
-    scored = toxicity.score_toxicity(docs, labels, docs.columns)
-    return scored.where(F.col("score") < TOXIC_SCORE).select(*docs.columns)
+    plain, columns = set_aside(docs, ["doc_id", "text"])
+    scored = toxicity.score_toxicity(plain, labels, plain.columns)
+    return scored.where(F.col("score") < TOXIC_SCORE).select(*columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -32,8 +33,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no item of ``benchmark``."""
-    found = decontaminate.find_leaks(docs, read_table(spark, data_dir, "benchmark"), docs.columns)
-    return found.where(F.size("leaked_items") == 0).select(*docs.columns)
+    plain, columns = set_aside(docs, ["doc_id", "text"])
+    found = decontaminate.find_leaks(plain, read_table(spark, data_dir, "benchmark"), plain.columns)
+    return found.where(F.size("leaked_items") == 0).select(*columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
