@@ -14,6 +14,8 @@ its JSON text. On top of that text:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,15 +28,59 @@ def is_present(text: Column) -> Column:
     return text.isNotNull() & (text != F.lit(""))
 
 
+# A number outside strings, after everything since the last one; strings are skipped whole.
+_NEXT_NUMBER = (
+    r'\G((?:[^"0-9-]|"(?:[^"\\]|\\.)*+")*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)"
+)
+
+
+def has_fraction(text: Column) -> Column:
+    """True for texts that may hold a bare number with a fraction or an exponent."""
+    return text.rlike(r"[:,\[]\s*-?[0-9]++[.eE]")
+
+
+def parse_whole(text: Column, kind: str) -> Column:
+    """Parse text that must hold exactly one JSON value of the SQL type ``kind``.
+
+    The value is the only entry of ``values``; ``is_whole`` tells whether the
+    text held it and nothing else. Spark's reader stops at the end of the first
+    value it finds. Inside an array, with a field after it, anything that follows
+    the value is an error or shows. The reader also rewrites fractions (1.50 as
+    1.5), so those are quoted before the parse.
+    """
+    as_written = F.when(has_fraction(text), F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"')).otherwise(text)
+    wrapped = F.concat(F.lit('{"values":['), as_written, F.lit('],"closed":1}'))
+    schema = f"`values` ARRAY<{kind}>, closed INT, `{CORRUPT}` STRING"
+    return F.from_json(wrapped, schema, {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+
+
+def is_whole(parsed: Column) -> Column:
+    """True when ``parse_whole`` found one value (which may be null) and nothing else."""
+    alone = parsed.getField(CORRUPT).isNull() & (parsed.getField("closed") == 1)
+    return F.coalesce(alone & (F.size(parsed.getField("values")) == 1), F.lit(False))
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed a single time, however often it is used."""
+    return F.transform(F.array(value), use).getItem(0)
+
+
 def parse_object(text: Column, fields: list[str]) -> Column:
     """Parse JSON object text into a struct of string leaves.
 
-    The struct carries ``_corrupt_record``, set when the text is not a JSON
-    object (a number, a string, an array or broken text). Null text gives a
-    null struct.
+    The struct carries ``_corrupt_record``, set when the text is not exactly one
+    JSON object (a number, a string, an array, broken text, or more text after
+    the object). Null text gives a null struct.
     """
-    schema = ", ".join(f"`{name}` STRING" for name in fields + [CORRUPT])
-    return F.from_json(text, schema)
+    kind = f"STRUCT<{', '.join(f'`{name}` STRING' for name in fields)}>"
+
+    def leaves(parsed: Column) -> Column:
+        record = parsed.getField("values").getItem(0)
+        found = is_whole(parsed) & record.isNotNull()
+        return F.struct(*[record.getField(name).alias(name) for name in fields], F.when(~found, text).alias(CORRUPT))
+
+    return F.when(text.isNotNull(), _once(parse_whole(text, kind), leaves))
 
 
 def is_object(parsed: Column) -> Column:
@@ -45,10 +91,11 @@ def is_object(parsed: Column) -> Column:
 def parse_array(text: Column) -> Column:
     """Parse JSON array text into an array of element texts.
 
-    Null when the text is not a JSON array, so a lone object does not pass for
-    a one-element array. Elements keep their JSON text, null stays null.
+    Null when the text is not exactly one JSON array, so a lone object does not
+    pass for a one-element array. Elements keep their JSON text, null stays null.
     """
-    return F.from_json(text, "ARRAY<STRING>")
+    parsed = parse_whole(text, "ARRAY<STRING>")
+    return _once(parsed, lambda found: F.when(is_whole(found), found.getField("values").getItem(0)))
 
 
 def _integer_value(text: Column) -> Column:

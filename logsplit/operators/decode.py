@@ -42,13 +42,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logsplit.functions.json_leaves import (
-    CORRUPT,
+    has_fraction,
     is_object,
     is_present,
+    is_whole,
     long_leaf,
     not_a_number,
     parse_array,
     parse_object,
+    parse_whole,
 )
 
 # Keys the job reads at each place of a record.
@@ -123,41 +125,13 @@ _WHOLE_FIELDS = ", ".join(
 )
 
 
-# A number outside strings, after everything since the last one; strings are skipped whole.
-_NEXT_NUMBER = (
-    r'\G((?:[^"0-9-]|"(?:[^"\\]|\\.)*+")*+)'
-    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)"
-)
-
-
-def _has_fraction(text: Column) -> Column:
-    """True for texts that may hold a bare number with a fraction or an exponent."""
-    return text.rlike(r"[:,\[]\s*-?[0-9]++[.eE]")
-
-
-def _parse_record(text: Column, fields: str) -> Column:
-    """The struct that ``text`` holds, or null unless it is exactly one JSON object with such fields.
-
-    Spark's reader stops at the end of the first value it finds. Inside an array,
-    with a field after it, anything that follows the object is an error or shows.
-    It also rewrites fractions (1.50 as 1.5), so those are quoted before the parse.
-    """
-    as_written = F.when(_has_fraction(text), F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"')).otherwise(text)
-    wrapped = F.concat(F.lit('{"records":['), as_written, F.lit('],"closed":1}'))
-    schema = f"records ARRAY<STRUCT<{fields}>>, closed INT, `{CORRUPT}` STRING"
-    options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    return F.from_json(wrapped, schema, options)
-
-
 def _one_record(parsed: Column, text: Column) -> Column:
     """The record of a parse, with the error object as it stands in ``text``."""
-    records = parsed.getField("records")
-    alone = parsed.getField(CORRUPT).isNull() & (parsed.getField("closed") == 1) & (F.size(records) == 1)
-    record = records.getItem(0)
+    record = parsed.getField("values").getItem(0)
     err = record.getField("err")
-    quoted = _has_fraction(text) & err.isNotNull()
+    quoted = has_fraction(text) & err.isNotNull()
     err = F.when(quoted, F.from_json(text, "err STRING").getField("err")).otherwise(err)
-    return F.when(alone, record.withField("err", err))
+    return F.when(is_whole(parsed), record.withField("err", err))
 
 
 def _count(items: Column) -> Column:
@@ -343,12 +317,12 @@ def decode_records(messages: DataFrame, single_parse: bool = True) -> DataFrame:
     """
     keep = [F.col(f"`{c}`") for c in messages.columns]
     text = F.col("value") if single_parse else F.lit(None).cast("string")
-    single = _parse_record(text, _WHOLE_FIELDS)
+    single = parse_whole(text, f"STRUCT<{_WHOLE_FIELDS}>")
     parsed = messages.select(*keep, F.explode(F.array(single)).alias("_parsed"))
     parsed_whole = parsed.select(*keep, _one_record(F.col("_parsed"), F.col("value")).alias("_whole"))
 
     whole = F.col("_whole")
-    top = F.when(whole.isNull(), _parse_record(F.col("value"), _TOP_FIELDS))
+    top = F.when(whole.isNull(), parse_whole(F.col("value"), f"STRUCT<{_TOP_FIELDS}>"))
     parsed_top = parsed_whole.select(
         *keep, whole, whole.isNotNull().alias("_is_whole"), F.explode(F.array(top)).alias("_parsed")
     )
@@ -360,6 +334,13 @@ def decode_records(messages: DataFrame, single_parse: bool = True) -> DataFrame:
     )
 
 
+def json_objects(messages: DataFrame) -> DataFrame:
+    """Messages whose value is exactly one JSON object, with their columns."""
+    parsed = parse_whole(F.col("value"), "STRUCT<`ts` STRING>")
+    found = messages.select("*", F.explode(F.array(parsed)).alias("_parsed"))
+    return found.where(is_whole(F.col("_parsed")) & F.col("_parsed.values")[0].isNotNull()).drop("_parsed")
+
+
 def valid_records(records: DataFrame) -> DataFrame:
     """Records that pass validation, error records included."""
     return records.where(F.col("reason").isNull())

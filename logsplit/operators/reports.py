@@ -18,6 +18,7 @@ from logsplit.operators.decode import (
     PAGE_KEYS,
     START_KEYS,
     TOP_KEYS,
+    json_objects,
     product_records,
     valid_records,
 )
@@ -64,11 +65,11 @@ def unknown_keys(messages: DataFrame) -> DataFrame:
 
     Only ``common``, ``page`` and ``start`` given as JSON objects are
     inspected (a string holding an object is not); ``err`` never is. The
-    sections are read as maps of raw text, one parse per message.
+    sections are read as maps of raw text.
     """
     schema = "common MAP<STRING, STRING>, page MAP<STRING, STRING>, start MAP<STRING, STRING>"
     known = {"top": TOP_KEYS, "common": COMMON_KEYS, "page": PAGE_KEYS, "start": START_KEYS}
-    objects = messages.where(F.col("value").isNotNull()).select(
+    objects = json_objects(messages).select(
         F.json_object_keys("value").alias("_top_keys"),
         F.from_json("value", schema, {"mode": "PERMISSIVE"}).alias("_m"),
     ).where(F.col("_top_keys").isNotNull())

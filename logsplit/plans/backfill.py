@@ -52,6 +52,9 @@ def _union_columns() -> list[str]:
 
 UNION_COLUMNS = _union_columns()
 
+# What the six outputs are stored as. A read names it: outputs without rows have no files to tell.
+STORED = T.StructType([T.StructField(c, _type(c)) for c in [*UNION_COLUMNS, "output"]])
+
 
 def _padded(name: str, row: Column) -> Column:
     """A row of one output widened to the shared column set."""
@@ -118,12 +121,14 @@ def write_outputs(records: DataFrame, out_dir: str) -> None:
 
 def read_output(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
     """One output table of a backfill, with exactly its own columns."""
-    columns = output_columns(name)
-    schema = T.StructType([T.StructField(c, _type(c)) for c in columns])
+    return read_outputs(spark, out_dir).where(F.col("output") == F.lit(name)).select(*output_columns(name))
+
+
+def read_outputs(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The rows of all outputs, tagged with ``output``; none when nothing was written."""
     if not path_exists(spark, out_dir):
-        return spark.createDataFrame([], schema)
-    rows = spark.read.parquet(out_dir).where(F.col("output") == F.lit(name))
-    return rows.select(*[F.col(c).cast(_type(c)) for c in columns])
+        return spark.createDataFrame([], STORED)
+    return spark.read.schema(STORED).parquet(out_dir).select(*STORED.names)
 
 
 def output_counts(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -133,7 +138,7 @@ def output_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     columns.
     """
     names = spark.createDataFrame([(n, i) for i, n in enumerate(BACKFILL_OUTPUTS)], "output STRING, _i INT")
-    counts = spark.read.parquet(out_dir).groupBy("output").agg(F.count("*").alias("_n"))
+    counts = read_outputs(spark, out_dir).groupBy("output").agg(F.count("*").alias("_n"))
     return (
         names.join(counts, "output", "left")
         .orderBy("_i")

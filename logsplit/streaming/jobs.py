@@ -24,7 +24,7 @@ from logsplit.plans.workspace import new_workspace
 from logsplit.schemas import LEDGER_COLUMNS
 from logsplit.sources import tables
 from logsplit.sources.channels import output_topics
-from logsplit.sources.sinks import FileMessageSink
+from logsplit.sources.sinks import FileMessageSink, read_batch_files
 from logsplit.sources.topics import read_file_stream
 from logsplit.streaming import monitors, splitter
 from logsplit.streaming import tables as stream_tables
@@ -151,8 +151,7 @@ def fail_on_invalid(spark: SparkSession, data_dir: str, group_id: str = "log_spl
         if found is None:
             raise
         failure = found
-    sink_path = settings.sink.path
-    published = spark.read.parquet(sink_path).count() if splitter._exists(spark, sink_path) else 0
+    published = settings.sink.read(spark).count()
     after = L.read_pair(spark.read.parquet(settings.ledger_path), INPUT_TOPIC, group_id).count()
     if failure is None:
         row = (False, None, None, None, None, published, after - before)
@@ -209,7 +208,7 @@ def stream_dedup_positions(spark: SparkSession, data_dir: str) -> DataFrame:
         .start(out)
     )
     query.awaitTermination()
-    return spark.read.parquet(out).select("topic", "partition", "offset", "key", "value", "timestamp")
+    return read_batch_files(spark, out, monitors.POSITION_ROWS)
 
 
 def route_counts_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:

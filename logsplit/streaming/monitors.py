@@ -10,12 +10,12 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from logsplit.functions.time import minute_start
 from logsplit.operators import decode, encode
-from logsplit.sources.sinks import path_exists, write_batch_files
+from logsplit.sources.sinks import read_batch_files, write_batch_files
 
 # Offsets per state entry of the de-duplicator: one bit each, 8 KiB per entry.
 DEDUP_BLOCK = 65536
 
-_POSITION_ROWS = T.StructType(
+POSITION_ROWS = T.StructType(
     [
         T.StructField("topic", T.StringType()),
         T.StructField("partition", T.IntegerType()),
@@ -67,7 +67,7 @@ def dedup_position_stream(messages: DataFrame, block: int = DEDUP_BLOCK) -> Data
     )
     return keyed.groupBy("topic", "partition", "_block").applyInPandasWithState(
         _seen_bitmap_filter(block),
-        outputStructType=_POSITION_ROWS,
+        outputStructType=POSITION_ROWS,
         stateStructType="seen BINARY",
         outputMode="append",
         timeoutConf=GroupStateTimeout.NoTimeout,
@@ -107,10 +107,8 @@ def start_route_counts(
 
 def latest_route_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current count per (window_start, route): the row of the latest trigger."""
-    if not path_exists(spark, out_dir):
-        schema = "window_start TIMESTAMP, route STRING, messages BIGINT"
-        return spark.createDataFrame([], schema)
-    rows = spark.read.parquet(out_dir)
+    schema = T.StructType.fromDDL("window_start TIMESTAMP, route STRING, messages BIGINT, batch_id BIGINT")
+    rows = read_batch_files(spark, out_dir, schema)
     return rows.groupBy("window_start", "route").agg(
         F.max_by("messages", "batch_id").alias("messages")
     )

@@ -1,14 +1,18 @@
 """Only whole JSON objects are accepted, and jobs that write cope with odd and missing input."""
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
 from logsplit.operators.decode import decode_records, reasons
 from logsplit.functions.time import utc_date_of_millis
 from logsplit.operators.ledger import bits_below
-from logsplit.plans import publish, split_jobs
+from logsplit.operators.reports import unknown_keys
+from logsplit.plans import backfill, publish, split_jobs
 from logsplit.sources.sinks import FileMessageSink
 from logsplit.sources.tables import table_path
+from logsplit.streaming import jobs as stream_jobs
 
 GOOD = '{"common":{"mid":"m"},"start":{"entry":"icon"},"ts":1}'
 
@@ -75,6 +79,46 @@ def quiet_dir(spark, sf_small):
     return folder
 
 
-@pytest.mark.parametrize("job", [publish.write_topic, publish.write_topic_keyed, split_jobs.quarantine_log_split])
+@pytest.mark.parametrize(
+    "job",
+    [
+        publish.write_topic,
+        publish.write_topic_keyed,
+        split_jobs.quarantine_log_split,
+        stream_jobs.stream_typed_tables,
+        stream_jobs.route_counts_per_minute,
+        stream_jobs.route_logs_to_files_stream,
+        stream_jobs.stream_dedup_positions,
+        stream_jobs.run_log_splitter,
+    ],
+)
 def test_jobs_that_write_return_nothing_for_a_topic_without_rows(spark, quiet_dir, job):
     assert job(spark, quiet_dir).collect() == []
+
+
+def test_reports_of_a_topic_without_rows_count_zero(spark, quiet_dir):
+    assert {row["output"]: row["rows"] for row in backfill.backfill_log_split(spark, quiet_dir).collect()} == dict.fromkeys(
+        backfill.BACKFILL_OUTPUTS, 0
+    )
+    [row] = stream_jobs.fail_on_invalid(spark, quiet_dir).collect()
+    assert (row["failed"], row["published_messages"], row["positions_saved"]) == (False, 0, 0)
+
+
+@pytest.mark.parametrize("single_parse", [True, False])
+def test_sections_given_as_strings_are_read_strictly(spark, single_parse):
+    # Messages made up for the test: a section as a string holding JSON.
+    def message(common='{"mid":"m","vc":1.50}', displays='[{"order":2.0}]'):
+        return json.dumps({"common": common, "page": {}, "displays": displays, "ts": 1})
+
+    texts = [message(), message("{'mid':'m'}"), message('{"mid":"m"} x'), message("5"), message(displays="[] x"), message(displays="{}")]
+    rows = [("t", 0, at, None, text) for at, text in enumerate(texts)]
+    messages = spark.createDataFrame(rows, "topic string, partition int, offset long, key string, value string")
+    found = {row["offset"]: row for row in decode_records(messages, single_parse).collect()}
+    assert (found[0]["reason"], found[0]["common"]["vc"], found[0]["displays"][0]["order"]) == (None, "1.50", "2.0")
+    assert [found[at]["reason"] for at in range(1, len(texts))] == ["bad_section"] * 5
+
+
+def test_unknown_keys_count_whole_objects_only(spark):
+    rows = [(text,) for text in ['{"new":1}', '{"new":1} x', "{'new':1}", "[]", None]]
+    found = unknown_keys(spark.createDataFrame(rows, "value string"))
+    assert [tuple(row) for row in found.collect()] == [("top", "new", 1)]
