@@ -83,3 +83,12 @@ def route_logs(records: DataFrame, routes_to_topics: dict[str, str], keep: list[
     return routed_messages(records, keep=keep).select(
         *keep, topic_for_route(routes_to_topics).alias("topic"), "value"
     )
+
+
+def keyed_messages(records: DataFrame, routes_to_topics: dict[str, str]) -> DataFrame:
+    """Routed messages keyed by device id; error messages carry no key."""
+    routed = routed_messages(records, keep=["common"])
+    key = F.when(F.col("route") != F.lit("error"), F.col("common.mid"))
+    return routed.select(
+        topic_for_route(routes_to_topics).alias("topic"), key.alias("key"), "value"
+    )

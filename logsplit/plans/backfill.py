@@ -11,6 +11,8 @@ pruning the other folders and columns.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -66,9 +68,11 @@ def _padded(name: str, row: Column) -> Column:
     return F.struct(*fields)
 
 
-def all_output_rows(records: DataFrame) -> DataFrame:
+def all_output_rows(records: DataFrame, keep: Sequence[Column] = ()) -> DataFrame:
     """Every row of the six outputs of a batch of records, tagged with ``output``.
 
+    ``keep`` are record columns to carry along.
+
     A rejected record adds to no typed table: typed rows come from valid
     records only, and an error record gives only its error row.
     """
@@ -89,7 +93,7 @@ def all_output_rows(records: DataFrame) -> DataFrame:
     )
     empty = F.array().cast(T.ArrayType(element))
     # concat is null when any part is null, so absent parts become empty arrays.
-    return records.select(F.inline(F.concat(*[F.coalesce(p, empty) for p in parts])))
+    return records.select(*keep, F.inline(F.concat(*[F.coalesce(p, empty) for p in parts])))
 
 
 _WRITERS_CONF = "spark.sql.maxConcurrentOutputFileWriters"

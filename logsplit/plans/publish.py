@@ -13,7 +13,7 @@ from logsplit.plans.workspace import new_workspace
 from logsplit.schemas import ROUTES
 from logsplit.sources import tables
 from logsplit.sources.channels import output_topics
-from logsplit.sources.sinks import KEYED_MESSAGE_SCHEMA, FileMessageSink, read_batch_files, write_keyed_files
+from logsplit.sources.sinks import FileMessageSink, KeyedFileSink
 
 
 def write_topic(spark: SparkSession, data_dir: str, batch_id: int = 0) -> DataFrame:
@@ -29,20 +29,11 @@ def write_topic(spark: SparkSession, data_dir: str, batch_id: int = 0) -> DataFr
     return sink.read(spark)
 
 
-def keyed_messages(recs: DataFrame, routes_to_topics: dict[str, str]) -> DataFrame:
-    """Routed messages keyed by device id; error messages carry no key."""
-    routed = encode.routed_messages(recs, keep=["common"])
-    key = F.when(F.col("route") != F.lit("error"), F.col("common.mid"))
-    return routed.select(
-        encode.topic_for_route(routes_to_topics).alias("topic"), key.alias("key"), "value"
-    )
-
-
 def write_topic_keyed(spark: SparkSession, data_dir: str, batch_id: int = 0) -> DataFrame:
     """Publish messages keyed by device id, so a device's messages share a partition per topic."""
     channels = tables.channels(spark, data_dir)
-    messages = keyed_messages(records(spark, data_dir), output_topics(channels))
-    path = posixpath.join(new_workspace(spark, "write_topic_keyed"), "messages")
-    counts = channels.where(F.col("route").isin(ROUTES))
-    write_keyed_files(messages, counts, path, batch_id)
-    return read_batch_files(spark, path, KEYED_MESSAGE_SCHEMA).select("topic", "key", "value", "partition")
+    messages = encode.keyed_messages(records(spark, data_dir), output_topics(channels))
+    counts = channels.where(F.col("route").isin(ROUTES)).select("topic", "partition_count")
+    sink = KeyedFileSink(posixpath.join(new_workspace(spark, "write_topic_keyed"), "messages"), counts)
+    sink.write(messages, batch_id)
+    return sink.read(spark)

@@ -129,3 +129,24 @@ def write_keyed_files(messages: DataFrame, partition_counts: DataFrame, path: st
         keyed_partition(F.col("key"), F.col("value"), F.col("partition_count")).alias("partition"),
     )
     write_batch_files(placed.hint("rebalance", "topic", "partition"), path, batch_id, ["topic", "partition"])
+
+
+class KeyedFileSink:
+    """Keyed messages in ``topic=/partition=`` folders.
+
+    ``partition_counts`` holds ``topic, partition_count``. It is stored beside the
+    messages at the first write and read back afterwards: a key keeps its partition
+    over all batches and restarts, even if the configuration changes.
+    """
+
+    def __init__(self, path: str, partition_counts: DataFrame):
+        self.path, self._counts = path, partition_counts
+
+    def write(self, messages: DataFrame, batch_id: int) -> None:
+        spark, pinned = messages.sparkSession, f"{self.path}_partitions"
+        if not path_exists(spark, f"{pinned}/_SUCCESS"):
+            self._counts.coalesce(1).write.mode("overwrite").parquet(pinned)
+        write_keyed_files(messages, spark.read.schema(self._counts.schema).parquet(pinned), self.path, batch_id)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return read_batch_files(spark, self.path, KEYED_MESSAGE_SCHEMA).select("topic", "key", "value", "partition")

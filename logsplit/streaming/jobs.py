@@ -21,10 +21,9 @@ from pyspark.sql import types as T
 from logsplit.operators import ledger as L
 from logsplit.plans.split_jobs import INPUT_TOPIC, SPLITTER_GROUP
 from logsplit.plans.workspace import new_workspace
-from logsplit.schemas import LEDGER_COLUMNS
 from logsplit.sources import tables
 from logsplit.sources.channels import output_topics
-from logsplit.sources.sinks import FileMessageSink, read_batch_files
+from logsplit.sources.sinks import FileMessageSink, KeyedFileSink, read_batch_files
 from logsplit.sources.topics import read_file_stream
 from logsplit.streaming import monitors, splitter
 from logsplit.streaming import tables as stream_tables
@@ -34,7 +33,7 @@ RUN_TO_END = {"availableNow": True}
 
 def copy_ledger(spark: SparkSession, data_dir: str, path: str) -> str:
     """Copy the stored ledger into ``path``, the splitter's own ledger table."""
-    tables.offset_ledger(spark, data_dir).select(*LEDGER_COLUMNS).write.mode("overwrite").parquet(path)
+    splitter.ledger_table(spark, path).replace(tables.offset_ledger(spark, data_dir))
     return path
 
 
@@ -86,6 +85,23 @@ def run_log_splitter(spark: SparkSession, data_dir: str) -> DataFrame:
     return settings.sink.read(spark).select("topic", "value")
 
 
+def run_keyed_log_splitter(
+    spark: SparkSession, data_dir: str, group_id: str = "log_splitter_keyed", work: str | None = None
+) -> DataFrame:
+    """Publish the input topic keyed by device, so that each output topic has a device in one partition.
+
+    The group reads each partition from its stored position, or from its first row.
+    A run with the ``work`` folder of an earlier one goes on where that stopped.
+    Returns everything published: ``topic, key, value, partition``.
+    """
+    work = work or new_workspace(spark, "run_keyed_log_splitter")
+    settings = splitter_settings(spark, data_dir, work, group_id=group_id)
+    counts = tables.channels(spark, data_dir).select("topic", "partition_count")
+    sink = KeyedFileSink(posixpath.join(work, "messages"), counts)
+    _run(spark, data_dir, replace(settings, sink=sink, keyed=True))
+    return sink.read(spark)
+
+
 def lower_median_commit(ledger: DataFrame, topic: str, group_id: str) -> int | None:
     """Lower median of the pair's distinct ``commit_seq`` values."""
     seqs = L.read_pair(ledger, topic, group_id).select("commit_seq").distinct()
@@ -142,7 +158,7 @@ def fail_on_invalid(spark: SparkSession, data_dir: str, group_id: str = "log_spl
     """
     work = new_workspace(spark, "fail_on_invalid")
     settings = splitter_settings(spark, data_dir, work, on_invalid=splitter.FAIL, group_id=group_id)
-    before = L.read_pair(spark.read.parquet(settings.ledger_path), INPUT_TOPIC, group_id).count()
+    before = L.read_pair(splitter.read_ledger(spark, settings.ledger_path), INPUT_TOPIC, group_id).count()
     failure = None
     try:
         _run(spark, data_dir, settings)
@@ -152,7 +168,7 @@ def fail_on_invalid(spark: SparkSession, data_dir: str, group_id: str = "log_spl
             raise
         failure = found
     published = settings.sink.read(spark).count()
-    after = L.read_pair(spark.read.parquet(settings.ledger_path), INPUT_TOPIC, group_id).count()
+    after = L.read_pair(splitter.read_ledger(spark, settings.ledger_path), INPUT_TOPIC, group_id).count()
     if failure is None:
         row = (False, None, None, None, None, published, after - before)
     else:

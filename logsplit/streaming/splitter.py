@@ -18,6 +18,11 @@ fixed when the checkpoint is created plus the batch id, so a replayed batch
 writes the same save and a save that already exists is not appended twice.
 The start positions chosen from the ledger when the checkpoint is created are
 stored beside it, so a restart applies the same start.
+
+Each save adds a small file to the ledger, so the splitter itself compacts it from
+time to time, between batches: each partition's current row goes into a new version
+of the ledger, and further saves are added to that. Readers of the version before
+go on undisturbed.
 """
 
 from __future__ import annotations
@@ -33,7 +38,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logsplit.operators import decode, encode
 from logsplit.operators import ledger as L
+from logsplit.schemas import LEDGER
 from logsplit.sources.sinks import path_exists, write_batch_files
+from logsplit.sources.versions import VersionedTable
 
 FAIL = "fail"
 QUARANTINE = "quarantine"
@@ -62,6 +69,10 @@ class SplitterSettings:
     # Start positions (partition, start_offset) for a new checkpoint; by
     # default the pair's stored positions in the ledger.
     initial_starts: DataFrame | None = None
+    # Whether messages carry their device's id as key.
+    keyed: bool = False
+    # Batches between two compactions of the ledger; None leaves it to others.
+    compact_every: int | None = 200
 
     def __post_init__(self):
         if self.on_invalid not in (FAIL, QUARANTINE):
@@ -70,17 +81,20 @@ class SplitterSettings:
             raise ValueError("quarantine mode needs rejects_path")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    return path_exists(spark, path)
+def ledger_table(spark: SparkSession, ledger_path: str) -> VersionedTable:
+    """The splitter's own ledger; one running splitter may write to it."""
+    return VersionedTable(spark, ledger_path, LEDGER)
 
 
 def read_ledger(spark: SparkSession, ledger_path: str) -> DataFrame:
     """The ledger table, or an empty one when none has been written yet."""
-    from logsplit.schemas import LEDGER
+    return ledger_table(spark, ledger_path).read()
+
 
-    if _exists(spark, ledger_path):
-        return spark.read.parquet(ledger_path)
-    return spark.createDataFrame([], LEDGER)
+def compact(spark: SparkSession, ledger_path: str) -> None:
+    """Replace the ledger by each partition's current row; no stored position changes."""
+    ledger = ledger_table(spark, ledger_path)
+    ledger.replace(L.compact_ledger(ledger.read()))
 
 
 def pinned_start(spark: SparkSession, settings: SplitterSettings) -> tuple[DataFrame, int]:
@@ -92,7 +106,7 @@ def pinned_start(spark: SparkSession, settings: SplitterSettings) -> tuple[DataF
     """
     starts_path = posixpath.join(settings.checkpoint, _START_STORE)
     base_path = posixpath.join(settings.checkpoint, _BASE_STORE)
-    if not _exists(spark, base_path):
+    if not path_exists(spark, base_path):
         ledger = read_ledger(spark, settings.ledger_path)
         starts = settings.initial_starts
         if starts is None:
@@ -121,15 +135,19 @@ def apply_start(stream: DataFrame, starts: DataFrame) -> DataFrame:
 
 
 def _save_exists(spark: SparkSession, settings: SplitterSettings, commit_seq: int) -> bool:
-    if not _exists(spark, settings.ledger_path):
-        return False
-    ledger = spark.read.parquet(settings.ledger_path)
-    pair = L.read_pair(ledger, settings.topic, settings.group_id)
+    pair = L.read_pair(read_ledger(spark, settings.ledger_path), settings.topic, settings.group_id)
     return not pair.where(F.col("commit_seq") == F.lit(commit_seq)).isEmpty()
 
 
-def process_batch(spark: SparkSession, settings: SplitterSettings, commit_base: int, batch: DataFrame, batch_id: int) -> None:
-    """Split, publish and record one micro-batch."""
+def process_batch(
+    spark: SparkSession,
+    settings: SplitterSettings,
+    commit_base: int,
+    batch: DataFrame,
+    batch_id: int,
+    replayed: bool = True,
+) -> None:
+    """Split, publish and record one micro-batch; ``replayed`` tells whether it may have been saved before."""
     records = decode.decode_records(batch).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if settings.on_invalid == FAIL:
@@ -140,14 +158,14 @@ def process_batch(spark: SparkSession, settings: SplitterSettings, commit_base:
                 )
         else:
             write_batch_files(decode.rejects(records), settings.rejects_path, batch_id)
-        settings.sink.write(encode.route_logs(records, settings.routes_to_topics), batch_id)
+        route = encode.keyed_messages if settings.keyed else encode.route_logs
+        settings.sink.write(route(records, settings.routes_to_topics), batch_id)
         commit_seq = commit_base + batch_id
-        if not _save_exists(spark, settings, commit_seq):
+        if not replayed or not _save_exists(spark, settings, commit_seq):
             ranges = L.offset_ranges(records.select("topic", "partition", "offset"))
             saved_at = datetime.now(timezone.utc)
-            L.save_rows(ranges, settings.group_id, commit_seq, saved_at).write.mode("append").parquet(
-                settings.ledger_path
-            )
+            save = L.save_rows(ranges, settings.group_id, commit_seq, saved_at)
+            ledger_table(spark, settings.ledger_path).append(save)
     finally:
         records.unpersist()
 
@@ -160,8 +178,13 @@ def start_splitter(spark: SparkSession, messages: DataFrame, settings: SplitterS
     starts, base = pinned_start(spark, settings)
     rows = apply_start(messages.where(F.col("topic") == F.lit(settings.topic)), starts)
 
+    unseen = iter([True])
+
     def run(batch: DataFrame, batch_id: int) -> None:
-        process_batch(spark, settings, base, batch, batch_id)
+        # Only the first batch of a run can be one that an earlier run has saved.
+        process_batch(spark, settings, base, batch, batch_id, next(unseen, False))
+        if settings.compact_every and (batch_id + 1) % settings.compact_every == 0:
+            compact(spark, settings.ledger_path)
 
     return (
         rows.writeStream.foreachBatch(run)

@@ -14,7 +14,7 @@ from logsplit.plans import split_jobs
 from logsplit.schemas import ENVELOPE
 from logsplit.sources import tables
 from logsplit.sources.topics import read_file_stream
-from logsplit.streaming import jobs, monitors
+from logsplit.streaming import jobs, monitors, splitter
 
 
 def _bag(df):
@@ -103,7 +103,7 @@ def test_fail_mode_stops_before_publishing(spark, sf_small):
 def test_splitter_saves_positions_after_each_batch(spark, sf_small, scratch):
     settings = jobs.splitter_settings(spark, sf_small, scratch, group_id="fresh_group")
     jobs._run(spark, sf_small, settings)
-    ledger = spark.read.parquet(settings.ledger_path)
+    ledger = splitter.read_ledger(spark, settings.ledger_path)
     saved = ledger.where(F.col("group_id") == "fresh_group")
     seqs = [r.commit_seq for r in saved.select("commit_seq").distinct().collect()]
     assert len(seqs) == 1 and seqs[0] > tables.offset_ledger(spark, sf_small).agg(F.max("commit_seq")).first()[0]
