@@ -22,13 +22,11 @@ from logsplit.operators.decode import (
     product_records,
     valid_records,
 )
+from logsplit.operators.visits import SESSION_GAP_MS, chained, fragments
 
 # Lateness bands by delay in milliseconds, upper bounds exclusive.
 LATENESS_BANDS = [("on_time", 60_000), ("minutes", 3_600_000), ("hours", 86_400_000)]
 
-# Inactivity that ends a visit, in milliseconds.
-SESSION_GAP_MS = 30 * 60 * 1000
-
 
 def reject_summary(records: DataFrame) -> DataFrame:
     """Rejected messages per partition and reason, with first and last offsets."""
@@ -336,23 +334,9 @@ def device_sessions(pages: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame
     belong to one visit, so they are first summed up by block, before the
     shuffle. Only these fragments are put in order and chained into visits.
     """
-    # Division rounds toward zero, so the times before zero have blocks of their own.
-    block = [F.expr(f"ts div {gap_ms + 1}").alias("_block"), (F.col("ts") < 0).alias("_before_zero")]
-    fragments = (
-        pages.where(F.col("mid").isNotNull())
-        .groupBy("mid", *block)
-        .agg(
-            F.min("ts").alias("_start"),
-            F.max("ts").alias("_end"),
-            F.count("*").alias("_views"),
-            F.sum("during_time").alias("_dwell"),
-        )
-    )
-    wd = Window.partitionBy("mid").orderBy("_start")
-    starts_visit = F.coalesce(F.col("_start") - F.lag("_end").over(wd) > gap_ms, F.lit(True))
+    sums = [F.count("*").alias("_views"), F.sum("during_time").alias("_dwell")]
     return (
-        fragments.withColumn("_new", starts_visit.cast("int"))
-        .withColumn("_visit", F.sum("_new").over(wd.rowsBetween(Window.unboundedPreceding, 0)))
+        chained(fragments(pages, gap_ms + 1, *sums), gap_ms)
         .groupBy("mid", "_visit")
         .agg(
             F.min("_start").alias("session_start"),

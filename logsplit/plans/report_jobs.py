@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import posixpath
+from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logsplit.operators import reports as R
 from logsplit.operators import split as S
+from logsplit.operators import visits as V
 from logsplit.operators.decode import product_records
 from logsplit.plans.split_jobs import INPUT_TOPIC, records
 from logsplit.plans.workspace import new_workspace
@@ -91,9 +94,19 @@ def device_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.device_sessions(S.page_rows(records(spark, data_dir)))
 
 
-def context_with_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Common-context rows with their message partition and offset."""
+def visit_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return V.visit_funnel(S.page_rows(records(spark, data_dir)))
+
+
+def display_click_through(spark: SparkSession, data_dir: str) -> DataFrame:
+    return V.click_through(V.item_events(product_records(records(spark, data_dir)).where("has_page")))
+
+
+def context_with_positions(spark: SparkSession, data_dir: str, arrived: Column | None = None) -> DataFrame:
+    """Common-context rows with their message partition and offset; ``arrived`` may choose messages."""
     recs = product_records(records(spark, data_dir))
+    if arrived is not None:
+        recs = recs.where(arrived)
     context = S.common_context_columns()
     return recs.select("partition", "offset", *context)
 
@@ -109,6 +122,18 @@ def device_latest_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.profile_view(upsert_devices(spark, table, 0, profiles))
 
 
+def upsert_device_profile(
+    spark: SparkSession, data_dir: str, until: datetime = datetime(2026, 3, 6, tzinfo=timezone.utc)
+) -> DataFrame:
+    """Merge the profiles of messages that arrived at ``until`` or later into a table of those before."""
+    table = posixpath.join(new_workspace(spark, "upsert_device_profile"), "devices")
+    earlier = F.col("timestamp") < F.lit(until)
+    stored = R.device_profiles(context_with_positions(spark, data_dir, earlier))
+    stored.write.parquet(posixpath.join(table, "0"))
+    later = R.device_profiles(context_with_positions(spark, data_dir, ~earlier))
+    return R.profile_view(upsert_devices(spark, table, 0, later))
+
+
 def upsert_devices(spark: SparkSession, table: str, version: int, later: DataFrame) -> DataFrame:
     """Merge a batch's profiles into a version of the stored device table by ``mid``, as the next version.
 
