@@ -13,6 +13,7 @@ from logsplit.operators import positions as P
 from logsplit.plans.split_jobs import INPUT_TOPIC, SPLITTER_GROUP, records
 from logsplit.plans.workspace import new_workspace
 from logsplit.sources import tables
+from logsplit.sources.arrival_index import IndexedMessages
 from logsplit.sources.channels import INPUT_ROUTE, output_topics, topic_partitions
 from logsplit.sources.sinks import FileMessageSink
 from logsplit.sources import topics as T
@@ -43,6 +44,15 @@ def resume_topic(
     return T.envelope(T.resume_topic(raw, tables.offset_ledger(spark, data_dir), topic, group_id))
 
 
+def read_from_time(
+    spark: SparkSession, data_dir: str, topic: str = INPUT_TOPIC, time: datetime = datetime(2026, 3, 6, tzinfo=timezone.utc)
+) -> DataFrame:
+    """Rows of ``topic`` from each partition's first arrival at ``time`` or later, by an index of arrivals."""
+    stored = IndexedMessages(spark, new_workspace(spark, "read_from_time"))
+    stored.add(tables.raw_log(spark, data_dir))
+    return T.envelope(stored.read_from(topic, time))
+
+
 def starting_offsets_map(
     spark: SparkSession, data_dir: str, topic: str = INPUT_TOPIC, group_id: str = SPLITTER_GROUP
 ) -> DataFrame:

@@ -41,6 +41,7 @@ def join_visits(visits: list[list[int]], gap_ms: int) -> list[list[int]]:
 
 def live_visits(messages: DataFrame, topic: str, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """For each batch the visits that it changed; ``page_views`` is 0 for a start that is gone."""
+    columns = T.StructType.fromDDL(VISITS).names
 
     def summed_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
@@ -56,7 +57,7 @@ def live_visits(messages: DataFrame, topic: str, gap_ms: int = SESSION_GAP_MS) -
         starts = {visit[0] for visit in visits}
         changed = [visit for visit in visits if visit not in known]
         changed += [[visit[0], visit[1], 0, 0] for visit in known if visit[0] not in starts]
-        yield pd.DataFrame([[key[0], *visit] for visit in changed], columns=T.StructType.fromDDL(VISITS).names)
+        yield pd.DataFrame([[key[0], *visit] for visit in changed], columns=columns)
 
     pages = page_rows(decode_records(messages.where(F.col("topic") == F.lit(topic))))
     views = pages.where(F.col("mid").isNotNull()).select("mid", "ts", "during_time")
