@@ -291,8 +291,10 @@ def _fits(kind: str, text: str) -> bool:
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """``doc_id, base, spans`` for every row: the patterns' spans, and all with the field's."""
 
+    trained = docs.sparkSession.sparkContext.broadcast(ShapeField())
+
     def start():
-        field = ShapeField()
+        field = trained.value
 
         def find(batch):
             own = [text or "" for text in texts(batch)]
