@@ -251,12 +251,19 @@ def _close_pairs(sets: DataFrame, counts: np.ndarray, path: str) -> DataFrame:
     ordered = written(add_columns(sets, ["node", "class"], order, "size long, rarest array<int>"), f"{path}/rarest")
     places = ordered.select("node", "class", "size", F.posexplode("rarest").alias("at", "shingle"))
     places = places.select("shingle", "node", "class", "size", (F.col("size") - F.col("at")).alias("rest"))
-    small, large = places.where(_enough(F.col("rest"), F.col("size"), F.col("size"))).alias("a"), places.alias("b")
-    ascending = F.struct("a.size", "a.node") < F.struct("b.size", "b.node")
-    close = _enough(F.least("a.rest", "b.rest"), F.col("a.size"), F.col("b.size"))
-    apart = F.col("a.class") != F.col("b.class")
-    pairs = small.join(large, (F.col("a.shingle") == F.col("b.shingle")) & apart & ascending & close)
-    return pairs.select("a.node", "b.node", "a.class", "b.class").toDF("a", "b", "class_a", "class_b").distinct()
+    # Members of a shingle's largest class needn't meet each other, however many they are.
+    held = places.groupBy("shingle", "class").agg(F.count("*").alias("n")).groupBy("shingle")
+    held = held.agg(F.max_by("class", F.struct("n", "class")).alias("core"), F.count("*").alias("classes"))
+    places = places.join(held.where("classes > 1").select("shingle", "core"), "shingle")
+    places = places.withColumn("outside", F.col("class") != F.col("core")).drop("core")
+    one, other = places.where("outside").alias("one"), places.alias("other")
+    smaller = F.struct("one.size", "one.node") < F.struct("other.size", "other.node")
+    early = F.when(smaller, _enough(F.col("one.rest"), F.col("one.size"), F.col("one.size")))
+    early = early.otherwise(_enough(F.col("other.rest"), F.col("other.size"), F.col("other.size")))
+    close = _enough(F.least("one.rest", "other.rest"), F.col("one.size"), F.col("other.size"))
+    apart = (F.col("one.class") != F.col("other.class")) & (smaller | ~F.col("other.outside"))
+    pairs = one.join(other, (F.col("one.shingle") == F.col("other.shingle")) & apart & early & close)
+    return pairs.select("one.node", "other.node", "one.class", "other.class").toDF("a", "b", "class_a", "class_b").distinct()
 
 
 def _similar(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
