@@ -13,6 +13,7 @@ from logsplit.operators import positions as P
 from logsplit.plans import split_jobs
 from logsplit.schemas import ENVELOPE
 from logsplit.sources import tables
+from logsplit.sources.sinks import KeyedFileSink
 from logsplit.sources.topics import read_file_stream
 from logsplit.streaming import jobs, monitors, splitter
 
@@ -114,3 +115,21 @@ def test_splitter_saves_positions_after_each_batch(spark, sf_small, scratch):
     rejects = spark.read.parquet(settings.rejects_path).drop("batch_id")
     assert _bag(rejects) == _bag(split_jobs.quarantine_log_split(spark, sf_small))
     assert os.path.basename(settings.ledger_path) == "offset_ledger"
+
+
+def test_keyed_splitter_keeps_a_device_in_one_partition_after_a_restart(spark, sf_small, scratch):
+    landing, work = posixpath.join(scratch, "landing"), posixpath.join(scratch, "work")
+    raw, channels = tables.raw_log(spark, sf_small), tables.channels(spark, sf_small)
+    counts = channels.select("topic", "partition_count")
+    settings = jobs.splitter_settings(spark, sf_small, work, group_id="keyed_group")
+    for part, more in [("offset % 2 = 0", 0), ("offset % 2 = 1", 3)]:
+        raw.where(part).write.mode("append").parquet(landing)
+        # More partitions in the configuration don't move the keys of a running splitter.
+        grown = counts.withColumn("partition_count", (F.col("partition_count") + more).cast("int"))
+        settings.sink, settings.keyed = KeyedFileSink(posixpath.join(work, "messages"), grown), True
+        splitter.start_splitter(spark, read_file_stream(spark, landing), settings).awaitTermination()
+    found = settings.sink.read(spark)
+    assert _bag(found.select("topic", "value")) == _bag(split_jobs.route_logs(spark, sf_small))
+    homes = found.where("key IS NOT NULL").groupBy("topic", "key").agg(F.count_distinct("partition").alias("n"))
+    assert homes.where("n > 1").isEmpty() and not homes.isEmpty()
+    assert found.join(counts, "topic").where("partition < 0 OR partition >= partition_count").isEmpty()
