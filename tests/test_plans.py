@@ -10,7 +10,7 @@ def _plan(df) -> str:
 
 
 # The one parse every message takes: the whole text into nested structs.
-_RECORD = r"from_json\(StructField\(records,ArrayType\(StructType\(StructField\(err,StringType,true\),\s*StructField\(common,"
+_RECORD = r"from_json\(StructField\(values,ArrayType\(StructType\(StructField\(err,StringType,true\),\s*StructField\(common,"
 WHOLE_PARSE = rf"explode\(array\({_RECORD}StructType\("
 # The section-by-section parse, taken only when the whole parse failed.
 FALLBACK_PARSE = rf"CASE WHEN isnull\(_whole#\d+\) THEN {_RECORD}StringType,"
