@@ -26,6 +26,8 @@ from logsplit.operators.visits import SESSION_GAP_MS, chained, fragments
 
 # Lateness bands by delay in milliseconds, upper bounds exclusive.
 LATENESS_BANDS = [("on_time", 60_000), ("minutes", 3_600_000), ("hours", 86_400_000)]
+# The first line of a stack trace that names a place in the code, up to its file name.
+_FRAME = r"(?:^|\n)[ \t]*at ([^(\n]*)"
 
 
 def reject_summary(records: DataFrame) -> DataFrame:
@@ -149,6 +151,26 @@ def error_code_counts(records: DataFrame) -> DataFrame:
     )
 
 
+def crash_groups(records: DataFrame) -> DataFrame:
+    """Crashes by exception and topmost place in the code, with the devices and versions they hit.
+
+    The exception is the message's first line up to a colon, and the place is its first
+    stack frame without file and line number. A message that isn't a text has neither.
+    """
+    held = F.from_json("err", "msg VARIANT").getField("msg")
+    msg = F.when(F.schema_of_variant(held) == "STRING", held.cast("string"))
+    crashes = valid_records(records).where("has_err").select("timestamp", "common.mid", "common.vc", msg.alias("msg"))
+    exception = F.substring_index(F.substring_index("msg", "\n", 1), ":", 1)
+    frame = F.when(F.col("msg").rlike(_FRAME), F.regexp_extract("msg", _FRAME, 1))
+    return crashes.groupBy(exception.alias("exception"), frame.alias("frame")).agg(
+        F.count("*").alias("crashes"),
+        F.count_distinct("mid").alias("devices"),
+        F.count_distinct("vc").alias("versions"),
+        F.min("timestamp").alias("first_seen"),
+        F.max("timestamp").alias("last_seen"),
+    )
+
+
 def impressions_per_item(displays: DataFrame) -> DataFrame:
     """Impressions per displayed item, with distinct devices and pages."""
     return displays.groupBy("display_item_type", "display_item").agg(

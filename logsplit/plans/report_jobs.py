@@ -8,6 +8,7 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logsplit.operators import customers as C
 from logsplit.operators import reports as R
 from logsplit.operators import split as S
 from logsplit.operators import visits as V
@@ -42,6 +43,10 @@ def error_code_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.error_code_counts(records(spark, data_dir))
 
 
+def crash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.crash_groups(records(spark, data_dir))
+
+
 def impressions_per_item(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.impressions_per_item(S.display_rows(records(spark, data_dir)))
 
@@ -102,6 +107,14 @@ def display_click_through(spark: SparkSession, data_dir: str) -> DataFrame:
     return V.click_through(V.item_events(product_records(records(spark, data_dir)).where("has_page")))
 
 
+def link_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.link_devices(S.common_context(records(spark, data_dir)), new_workspace(spark, "link_devices"))
+
+
+def items_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.bought_together(S.page_rows(records(spark, data_dir)))
+
+
 def context_with_positions(spark: SparkSession, data_dir: str, arrived: Column | None = None) -> DataFrame:
     """Common-context rows with their message partition and offset; ``arrived`` may choose messages."""
     recs = product_records(records(spark, data_dir))

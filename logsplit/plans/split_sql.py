@@ -234,6 +234,32 @@ SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS arrival_date, {_text('err_o
 FROM p WHERE reason IS NULL AND err_present GROUP BY ALL
 """
 
+CRASH_GROUPS_SQL = RECORDS + r"""
+, crash AS (
+  SELECT "timestamp", mid, version_code,
+         CASE WHEN json_type(err_obj, '$.msg') = 'VARCHAR' THEN json_extract_string(err_obj, '$.msg') END AS msg
+  FROM p WHERE reason IS NULL AND err_present)
+SELECT split_part(split_part(msg, chr(10), 1), ':', 1) AS exception,
+       CASE WHEN regexp_matches(msg, '(^|\n)[ \t]*at ') THEN regexp_extract(msg, '(^|\n)[ \t]*at ([^(\n]*)', 2) END AS frame,
+       count(*) AS crashes, count(DISTINCT mid) AS devices, count(DISTINCT version_code) AS versions,
+       min("timestamp") AS first_seen, max("timestamp") AS last_seen
+FROM crash GROUP BY ALL
+"""
+
+BOUGHT_TOGETHER_SQL = RECORDS + f""",
+basket AS (
+  SELECT row_number() OVER () AS id, list_distinct(list_filter(string_split(page_item, ','), lambda x: x <> '')) AS items
+  FROM (SELECT DISTINCT {_CONTEXT}, {_PAGE_CTX}, ts FROM product
+        WHERE page_present AND page_item_type = 'sku_ids' AND page_item IS NOT NULL)),
+item AS (SELECT id, unnest(items) AS item FROM basket),
+held AS (SELECT item, count(*) AS n FROM item GROUP BY item)
+SELECT a.item AS item_a, b.item AS item_b, count(*) AS baskets,
+       count(*) * (SELECT count(DISTINCT id) FROM item) / (any_value(ha.n) * any_value(hb.n)) AS lift
+FROM item a JOIN item b ON a.id = b.id AND a.item < b.item
+JOIN held ha ON ha.item = a.item JOIN held hb ON hb.item = b.item
+GROUP BY a.item, b.item
+"""
+
 IMPRESSIONS_PER_ITEM_SQL = _over(
     _DISPLAYS,
     "SELECT display_item_type, display_item, count(*) AS impressions, count(DISTINCT mid) AS devices, "

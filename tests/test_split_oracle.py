@@ -28,6 +28,8 @@ CASES = [
     (R.reconcile_split_counts, Q.RECONCILE_SQL),
     (R.late_arrivals, Q.LATENESS_SQL),
     (R.error_code_counts, Q.ERROR_CODES_SQL),
+    (R.crash_groups, Q.CRASH_GROUPS_SQL),
+    (R.items_bought_together, Q.BOUGHT_TOGETHER_SQL),
     (R.impressions_per_item, Q.IMPRESSIONS_PER_ITEM_SQL),
     (R.actions_per_item, Q.ACTIONS_PER_ITEM_SQL),
     (R.page_transitions, Q.PAGE_TRANSITIONS_SQL),
