@@ -67,7 +67,7 @@ class PieceEncoder:
         self._added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         self._bytes = [bytes(x) for x in np.arange(tokenizer.get_vocab_size(), dtype=width)[:, None]]
         self._known: dict[str, bytes] = {}  # by what follows a space
-        self._words: dict[str, bytes] = {}
+        self._words: dict[str, bytes] = {}  # that don't follow a space
 
     @classmethod
     def of(cls, tokenizer_json: str, width: str) -> PieceEncoder:
@@ -76,6 +76,11 @@ class PieceEncoder:
             cls._loaded[tokenizer_json] = cls(tokenizer_json, width)
         return cls._loaded[tokenizer_json]
 
+    @classmethod
+    def forget(cls) -> None:
+        """Give back the worker's memory once all texts are encoded."""
+        cls._loaded.clear()
+
     def encode(self, text: str) -> bytes:
         """The text's ids as integers of the numpy type ``width``."""
         if not text:
@@ -97,14 +102,19 @@ class PieceEncoder:
         return self._piece(first) + b"".join(found)
 
     def _piece(self, piece: str) -> bytes:
-        return b"".join([self._words.get(word) or self._word(word) for word in _WORDS.findall(piece)])
+        return b"".join([self._word(word) for word in _WORDS.findall(piece)])
 
     def _word(self, word: str) -> bytes:
-        letters = word.encode("utf-8", "replace").decode("latin-1").translate(_BYTE_LETTERS)
-        ids = b"".join([self._bytes[token.id] for token in self._model.tokenize(letters)])
-        if len(self._words) > CACHED_PIECES:
-            self._words.clear()
-        self._words[word] = ids
+        # A word after a space is also a piece, so both share one place. White space never is.
+        after_space = word[0] == " " and len(word) > 1 and not word[1].isspace()
+        known, key = (self._known, word[1:]) if after_space else (self._words, word)
+        ids = known.get(key)
+        if ids is None:
+            letters = word.encode("utf-8", "replace").decode("latin-1").translate(_BYTE_LETTERS)
+            ids = b"".join([self._bytes[token.id] for token in self._model.tokenize(letters)])
+            if len(known) > CACHED_PIECES:
+                known.clear()
+            known[key] = ids
         return ids
 
 
@@ -151,6 +161,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_json: str, end_id: int =
     spark.createDataFrame(ranks, "rank long, token_id long").coalesce(1).write.parquet(posixpath.join(path, "ranks"))
 
     def store():
+        PieceEncoder.forget()
         held = 0
 
         def rows(batch):

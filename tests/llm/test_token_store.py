@@ -1,4 +1,5 @@
 import os
+import random
 import zlib
 
 import numpy as np
@@ -43,6 +44,16 @@ def test_texts_that_spell_an_added_token_get_its_id():
     assert ids.count(whole.token_to_id("<|endoftext|>")) == 2
 
 
+def test_words_met_before_are_cut_as_in_the_whole_text():
+    draw = random.Random(3)
+    encoder, whole = PieceEncoder(tokenizer_json(), "<u4"), Tokenizer.from_str(tokenizer_json())
+    parts = [" ", "  ", "\n", "\t", "\x1c", "\xa0", "it", "'s", "'", "'ll", "12", "é", "€", "😀", "!", ",", "word", "Word", "\r\n", "\u3000", "中文"]
+    for _ in range(4_000):
+        text = "".join(draw.choices(parts, k=draw.randint(1, 14)))
+        ids = np.frombuffer(encoder.encode(text), "<u4").tolist()
+        assert ids == whole.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 def test_no_documents_make_an_empty_store(spark, no_docs):
     path = new_folder(spark, "test-tokens")
     write_tokens(no_docs, path, tokenizer_json())
