@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from logsplit.sources.merges import MergedBatches, last_finished_batch
+
 BATCH_COLUMN = "batch_id"
 
 
@@ -68,7 +70,10 @@ REJECTS_SCHEMA = T.StructType(
 
 
 class FileMessageSink:
-    """Messages in a folder partitioned by topic, one batch-id subfolder per batch."""
+    """Messages in a folder partitioned by topic, one batch-id subfolder per batch.
+
+    ``merge`` gathers the small files of finished batches in larger ones, from time to time.
+    """
 
     def __init__(self, path: str):
         self.path = path
@@ -78,7 +83,14 @@ class FileMessageSink:
         write_batch_files(messages.select(*cols), self.path, batch_id, ["topic"])
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return read_batch_files(spark, self.path, MESSAGE_SCHEMA).select("topic", "key", "value")
+        return self.merged(spark).read()
+
+    def merged(self, spark: SparkSession) -> MergedBatches:
+        return MergedBatches(spark, self.path, MESSAGE_SCHEMA, BATCH_COLUMN)
+
+    def merge(self, spark: SparkSession, checkpoint: str) -> None:
+        """Merge the files of all batches that the stream with this checkpoint has finished."""
+        self.merged(spark).merge(last_finished_batch(spark, checkpoint))
 
 
 def kafka_sink_options(bootstrap_servers: str) -> dict[str, str]:
