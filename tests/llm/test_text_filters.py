@@ -98,6 +98,26 @@ def test_quality_scores_tell_prose_from_junk_on_unseen_documents(spark, prose, o
     assert len(scored) == odd_docs.count() and all(0 <= row["score"] <= 1 for row in scored)
 
 
+def test_quality_cut_matches_the_share_of_bad_among_all_labelled_documents(spark):
+    # Made-up words; longer texts are mostly labelled good.
+    word = "substring(sha2(string(1000 * doc_id + at), 256), 1, 2 + int(pmod(hash(doc_id, at), 7)))"
+    text = f"concat_ws(' ', transform(sequence(1, 20 + pmod(hash(doc_id), 40)), at -> {word}))"
+    docs = spark.range(30_000).toDF("doc_id").selectExpr("doc_id", f"{text} AS text")
+    labels = docs.selectExpr("doc_id", "int(pmod(hash(doc_id), 40) + pmod(hash(doc_id, 1), 20) > 20) AS label")
+    bad = labels.where("label = 0").count()
+    judged_bad = preference.score_quality(docs, labels).where(f"score < {preference.CUT}").count()
+    assert bad > 5_000 and abs(judged_bad - bad) <= 3
+
+
+def test_comparisons_leave_no_labelled_document_out(spark):
+    for n_good, n_bad in ((3, 900), (700, 650), (40, 1)):
+        rows = spark.range(n_good + n_bad).selectExpr("int(id < %d) AS label" % n_good, "xxhash64(id) AS drawn", "array(double(id)) AS features")
+        groups = preference.comparison_groups(rows, n_good, n_bad).collect()
+        assert all(group["good"] and group["bad"] for group in groups)
+        compared = {int(features[0]) for group in groups for features in group["good"] + group["bad"]}
+        assert compared == set(range(n_good + n_bad))
+
+
 def test_disguised_words_are_restored_and_scored(spark, prose, no_docs):
     # Made up for the test: insults, plain in training and disguised afterwards.
     insults = ["idiot", "loser", "trash"]
