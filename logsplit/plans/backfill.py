@@ -22,7 +22,7 @@ from logsplit.plans.split_jobs import INPUT_TOPIC
 from logsplit.plans.workspace import new_workspace
 from logsplit.schemas import ENVELOPE, LONG_COLUMNS, OUTPUT_COLUMNS
 from logsplit.sources import tables
-from logsplit.sources.sinks import path_exists
+from logsplit.sources.sinks import open_files, path_exists
 from logsplit.sources.topics import read_topic
 
 # Output tables of a backfill, in the order they are reported.
@@ -96,9 +96,6 @@ def all_output_rows(records: DataFrame, keep: Sequence[Column] = ()) -> DataFram
     return records.select(*keep, F.inline(F.concat(*[F.coalesce(p, empty) for p in parts])))
 
 
-_WRITERS_CONF = "spark.sql.maxConcurrentOutputFileWriters"
-
-
 def write_outputs(records: DataFrame, out_dir: str) -> None:
     """Write all six outputs in one pass, replacing an earlier backfill in ``out_dir``.
 
@@ -108,19 +105,8 @@ def write_outputs(records: DataFrame, out_dir: str) -> None:
     session setting is raised to six for this write only, and a higher value
     already set is kept.
     """
-    spark = records.sparkSession
-    before = spark.conf.get(_WRITERS_CONF, None)
-    raise_writers = int(before or 0) < len(BACKFILL_OUTPUTS)
-    if raise_writers:
-        spark.conf.set(_WRITERS_CONF, str(len(BACKFILL_OUTPUTS)))
-    try:
+    with open_files(records.sparkSession, len(BACKFILL_OUTPUTS)):
         all_output_rows(records).write.mode("overwrite").partitionBy("output").parquet(out_dir)
-    finally:
-        if raise_writers:
-            if before is None:
-                spark.conf.unset(_WRITERS_CONF)
-            else:
-                spark.conf.set(_WRITERS_CONF, before)
 
 
 def read_output(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
