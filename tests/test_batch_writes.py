@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from logsplit.plans import ledger_jobs
+from logsplit.plans import ledger_jobs, publish
 from logsplit.streaming import jobs as stream_jobs
 from logsplit.schemas import ROUTES
 
@@ -12,6 +12,7 @@ WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
 JOBS = [
     stream_jobs.stream_typed_tables,
     ledger_jobs.save_offsets,
+    publish.write_topic,
 ]
 
 
