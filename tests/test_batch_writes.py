@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from logsplit.plans import ledger_jobs, publish
+from logsplit.plans import ledger_jobs, publish, repair
 from logsplit.streaming import jobs as stream_jobs
 from logsplit.schemas import ROUTES
 
@@ -13,6 +13,7 @@ JOBS = [
     stream_jobs.stream_typed_tables,
     ledger_jobs.save_offsets,
     publish.write_topic,
+    repair.repair_rejected_logs,
 ]
 
 
