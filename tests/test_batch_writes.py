@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from logsplit.plans import ledger_jobs, publish, repair
+from logsplit.plans import ledger_jobs, publish, repair, split_jobs
 from logsplit.streaming import jobs as stream_jobs
 from logsplit.schemas import ROUTES
 
@@ -15,6 +15,7 @@ JOBS = [
     publish.write_topic,
     repair.repair_rejected_logs,
     stream_jobs.route_logs_to_files_stream,
+    split_jobs.quarantine_log_split,
 ]
 
 
