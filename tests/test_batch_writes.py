@@ -16,6 +16,7 @@ JOBS = [
     repair.repair_rejected_logs,
     stream_jobs.route_logs_to_files_stream,
     split_jobs.quarantine_log_split,
+    stream_jobs.rewind_and_replay,
 ]
 
 
