@@ -162,6 +162,20 @@ def bits_below(bitmap: Column, position: Column) -> Column:
     return F.bitmap_count(F.substring(bitmap, F.lit(1), whole)) + F.coalesce(F.bit_count(rest), F.lit(0))
 
 
+def has_bit(bitmap: Column, position: Column) -> Column:
+    """Whether the bit of a bitmap at ``position`` is set."""
+    byte = F.conv(F.hex(F.substring(bitmap, F.floor(position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return F.getbit(byte, F.pmod(position, F.lit(8)).cast("int")) == 1
+
+
+def without_positions(rows: DataFrame, bitmaps: DataFrame, position: list[str]) -> DataFrame:
+    """The rows whose position is in none of the ``offset_bitmaps``; ``position`` names topic, partition and offset."""
+    found = bitmaps.toDF("_topic", "_partition", "_of", "_bitmap")
+    topic, partition, offset = (F.col(name) for name in position)
+    near = (topic == F.col("_topic")) & (partition == F.col("_partition")) & (F.bitmap_bucket_number(offset + 1) == F.col("_of"))
+    return rows.join(found, near & has_bit(F.col("_bitmap"), F.bitmap_bit_position(offset + 1)), "left_anti")
+
+
 def count_in_ranges(raw: DataFrame, ranges: DataFrame, keys: list[str]) -> DataFrame:
     """Count distinct stored offsets inside each half-open range ``[lo, hi)``.
 

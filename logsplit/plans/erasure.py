@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logsplit.operators import decode
+from logsplit.operators.ledger import offset_bitmaps, without_positions
 from logsplit.plans.backfill import BACKFILL_OUTPUTS, STORED, all_output_rows
 from logsplit.plans.split_jobs import INPUT_TOPIC
 from logsplit.plans.workspace import new_workspace
@@ -54,7 +55,7 @@ def store_log(spark: SparkSession, raw: DataFrame, folder: str, topic: str = INP
 
 
 def sent_by(messages: DataFrame, devices: list[str]) -> DataFrame:
-    """Positions of the messages that any of the devices sent.
+    """Positions of the messages that any of the devices sent, once for each message.
 
     The device is the message's key or its record's ``common.mid``, also in error records
     and invalid ones. Text that is no JSON object counts when it holds the id in quotes.
@@ -66,7 +67,7 @@ def sent_by(messages: DataFrame, devices: list[str]) -> DataFrame:
     mine = F.lit(False)
     for sign in signs:
         mine = mine | F.coalesce(sign, F.lit(False))
-    return decode.decode_records(messages).where(mine).select(*POSITION).distinct()
+    return decode.decode_records(messages).where(mine).select(*POSITION)
 
 
 def erase_devices(spark: SparkSession, log: StoredLog, devices: list[str]) -> DataFrame:
@@ -76,13 +77,15 @@ def erase_devices(spark: SparkSession, log: StoredLog, devices: list[str]) -> Da
     can simply run again. Versions that this run wrote itself are deleted once they are
     replaced; older ones are for their owner to delete.
     """
+    # One bit for each position: few enough for every task, however many messages a device sent.
     positions = posixpath.join(new_workspace(spark, "erasure"), "positions")
-    sent_by(log.raw.read(), devices).write.parquet(positions)
-    erased = spark.read.schema(T.StructType([ENVELOPE[name] for name in POSITION])).parquet(positions)
+    bitmaps = offset_bitmaps(sent_by(log.raw.read(), devices))
+    bitmaps.write.parquet(positions)
+    erased = spark.read.schema(bitmaps.schema).parquet(positions)
     before = _counts(log).withColumnRenamed("rows", "before").collect()
 
-    log.outputs.replace(log.outputs.read().join(erased.toDF(*SOURCE), SOURCE, "left_anti"), partition_by=("output",))
-    log.raw.replace(log.raw.read().join(erased, POSITION, "left_anti"))
+    log.outputs.replace(without_positions(log.outputs.read(), erased, SOURCE), partition_by=("output",))
+    log.raw.replace(without_positions(log.raw.read(), erased, POSITION))
     log.outputs.drop_older()
     log.raw.drop_older()
 

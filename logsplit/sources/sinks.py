@@ -7,48 +7,15 @@ replaces that batch's files instead of adding copies.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logsplit.sources.merges import MergedBatches, last_finished_batch
+from logsplit.sources.writes import OPEN_FILES, open_files, session_setting
 
 BATCH_COLUMN = "batch_id"
 
-#: Folders that a write task has files open in at a time: enough for the topics or tables of the splitter.
-OPEN_FILES = 8
-
-_WRITERS_CONF = "spark.sql.maxConcurrentOutputFileWriters"
-
-
-@contextmanager
-def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Give the session a setting for a while."""
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
-
-
-@contextmanager
-def open_files(spark: SparkSession, count: int) -> Iterator[None]:
-    """Let each write task keep this many files open, or more if the session says so.
-
-    A task then streams its rows straight out. With fewer files than folders it would
-    first sort all its rows by folder, in memory that grows with its share of the input.
-    """
-    kept = max(count, int(spark.conf.get(_WRITERS_CONF, None) or 0))
-    with session_setting(spark, _WRITERS_CONF, str(kept)):
-        yield
-
 
 def write_batch_files(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
     """Write one batch under ``path``, replacing whatever that batch wrote before."""
@@ -57,6 +24,7 @@ def write_batch_files(df: DataFrame, path: str, batch_id: int, partition_by: lis
             df.withColumn(BATCH_COLUMN, F.lit(int(batch_id)))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
+            .option("compression", "zstd")
             .partitionBy(*(partition_by or []), BATCH_COLUMN)
             .parquet(path)
         )
@@ -166,7 +134,8 @@ def write_keyed_files(messages: DataFrame, partition_counts: DataFrame, path: st
 
     ``partition_counts`` holds ``topic, partition_count`` of the output
     topics. Messages are first dealt out by topic and partition, with large ones
-    spread over several tasks, so that the number of files stays bounded.
+    spread over several tasks, so that the number of files stays bounded. Spark
+    does that with adaptive execution only, which it turns off in streams.
     """
     counts = partition_counts.select("topic", "partition_count")
     placed = messages.join(counts, "topic").select(
@@ -175,7 +144,8 @@ def write_keyed_files(messages: DataFrame, partition_counts: DataFrame, path: st
         "value",
         keyed_partition(F.col("key"), F.col("value"), F.col("partition_count")).alias("partition"),
     )
-    write_batch_files(placed.hint("rebalance", "topic", "partition"), path, batch_id, ["topic", "partition"])
+    with session_setting(messages.sparkSession, "spark.sql.adaptive.enabled", "true"):
+        write_batch_files(placed.hint("rebalance", "topic", "partition"), path, batch_id, ["topic", "partition"])
 
 
 class KeyedFileSink:

@@ -15,6 +15,8 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from logsplit.sources.writes import OPEN_FILES, open_files
+
 _MARK = "complete-"
 
 
@@ -46,7 +48,9 @@ class VersionedTable:
         if version is None:
             current = self.current()
             version = 0 if current is None else current + 1
-        rows.select(*self._schema.names).write.mode("overwrite").partitionBy(*partition_by).parquet(self._folder(version))
+        with open_files(self._spark, OPEN_FILES):
+            written = rows.select(*self._schema.names).write.mode("overwrite").option("compression", "zstd")
+            written.partitionBy(*partition_by).parquet(self._folder(version))
         self._files.create(self._path(posixpath.join(self.path, f"{_MARK}{version}")), True).close()
         self._made.add(version)
         return version

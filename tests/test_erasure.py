@@ -7,10 +7,12 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from logsplit.operators.ledger import offset_bitmaps, without_positions
 from logsplit.plans import erasure
 from logsplit.sources import tables
 from logsplit.sources.topics import read_topic
 from logsplit.sources.versions import VersionedTable
+from logsplit.sources.writes import session_setting
 
 DEVICES = ["mid_7", "mid_1000", "mid_1001"]
 
@@ -44,6 +46,18 @@ def test_erasure_keeps_its_laws(spark, odd_dir, scratch):
     assert [(row["output"], row["removed"], row["kept"]) for row in again] == [(name, 0, kept) for name, (_, kept) in counts.items()]
 
 
+def test_rows_stay_where_they_are_when_many_positions_are_removed(spark, scratch):
+    # Made-up positions around the ends of bitmaps, one without an offset.
+    offsets = [*range(40_000), 65_535, 65_536, None]
+    rows = spark.createDataFrame([("t", at % 2 if at else 0, at) for at in offsets], "topic string, partition int, offset long")
+    offset_bitmaps(rows.where("offset % 3 = 0")).write.parquet(f"{scratch}/bitmaps")
+    left = without_positions(rows, spark.read.parquet(f"{scratch}/bitmaps"), ["topic", "partition", "offset"])
+    assert {row["offset"] for row in left.collect()} == {at for at in offsets if at is None or at % 3}
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "40k"):
+        plan = left.select("*")._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_only_the_last_complete_version_is_read(spark, scratch):
     schema = spark.range(0).schema
     table = VersionedTable(spark, f"{scratch}/numbers", schema)
