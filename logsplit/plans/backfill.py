@@ -22,8 +22,9 @@ from logsplit.plans.split_jobs import INPUT_TOPIC
 from logsplit.plans.workspace import new_workspace
 from logsplit.schemas import ENVELOPE, LONG_COLUMNS, OUTPUT_COLUMNS
 from logsplit.sources import tables
-from logsplit.sources.sinks import open_files, path_exists
+from logsplit.sources.sinks import path_exists
 from logsplit.sources.topics import read_topic
+from logsplit.sources.writes import open_files
 
 # Output tables of a backfill, in the order they are reported.
 BACKFILL_OUTPUTS = ["page", "display", "action", "start", "error", "rejected"]
@@ -106,7 +107,8 @@ def write_outputs(records: DataFrame, out_dir: str) -> None:
     already set is kept.
     """
     with open_files(records.sparkSession, len(BACKFILL_OUTPUTS)):
-        all_output_rows(records).write.mode("overwrite").partitionBy("output").parquet(out_dir)
+        rows = all_output_rows(records).write.mode("overwrite").option("compression", "zstd")
+        rows.partitionBy("output").parquet(out_dir)
 
 
 def read_output(spark: SparkSession, out_dir: str, name: str) -> DataFrame:

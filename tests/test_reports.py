@@ -181,6 +181,11 @@ def test_backfill_counts_equal_queries(spark, sf_small, scratch):
     assert again == want
 
 
+def test_backfill_files_are_well_compressed(spark, sf_small, scratch):
+    backfill.backfill_log_split(spark, sf_small, scratch)
+    assert all(".zstd." in name for name in backfill.read_outputs(spark, scratch).inputFiles())
+
+
 def test_backfill_keeps_the_writer_setting(spark, sf_small, scratch):
     key = "spark.sql.maxConcurrentOutputFileWriters"
     before = spark.conf.get(key, None)
