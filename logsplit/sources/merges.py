@@ -22,10 +22,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from logsplit.sources.writes import OPEN_FILES, open_files
+
 _MARK = "complete-"
 
 #: Earlier merges below this size are merged again with what came after them.
 SMALL_BYTES = 1 << 30
+#: Bytes that one task of a merge copies, about.
+TASK_BYTES = 64 << 20
 
 
 def _folder(spark: SparkSession, path: str):
@@ -81,9 +85,12 @@ class MergedBatches:
         while kept and (kept[-1][1] - kept[-1][0] <= through - first or self._size(kept[-1]) < small_bytes):
             taken.insert(0, kept.pop())
             first = taken[0][0]
-        # Messages are dealt out by topic, with those of large topics spread over several tasks.
-        rows = self._rows(taken, after=kept[-1][1] if kept else -1, through=through).hint("rebalance", "topic")
-        rows.write.mode("overwrite").partitionBy("topic").parquet(self._place((first, through)))
+        # Files are copied side by side, many small ones by one task, so that no message is shuffled.
+        rows = self._rows(taken, after=kept[-1][1] if kept else -1, through=through)
+        size = sum(map(self._size, taken)) + self._batches_size(taken[-1][1] + 1 if taken else first, through)
+        with open_files(self._spark, OPEN_FILES):
+            copied = rows.coalesce(1 + size // TASK_BYTES).write.mode("overwrite").option("compression", "zstd")
+            copied.partitionBy("topic").parquet(self._place((first, through)))
         mark, files = _folder(self._spark, posixpath.join(self._merged, f"{_MARK}{first}-{through}"))
         files.create(mark, True).close()
 
@@ -114,6 +121,12 @@ class MergedBatches:
             return self._spark.createDataFrame([], self._schema)
         return reduce(DataFrame.unionByName, [part.select(*self._schema.names) for part in parts])
 
+    def _batches_size(self, first: int, last: int) -> int:
+        """Bytes of the single batches in this range."""
+        folder, files = _folder(self._spark, posixpath.join(self._path, "topic=*", f"{self._batch}=*", "*.parquet"))
+        found = ((status.getPath().getParent().getName(), status.getLen()) for status in files.globStatus(folder) or [])
+        return sum(size for name, size in found if first <= int(name.removeprefix(f"{self._batch}=")) <= last)
+
     def _size(self, part: tuple[int, int]) -> int:
         folder, files = _folder(self._spark, self._place(part))
         return files.getContentSummary(folder).getLength()

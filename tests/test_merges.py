@@ -45,6 +45,20 @@ def test_merges_keep_every_message_and_leave_fewer_files(spark, scratch):
     assert sink.merged(spark).ranges() == [(0, 5)]
 
 
+def test_a_merge_shuffles_no_message(spark, scratch):
+    sink = FileMessageSink(posixpath.join(scratch, "out"))
+    for batch in range(2):
+        _write(spark, sink, batch, _batch(batch))
+    spark.sparkContext.setJobGroup(scratch, "merge")
+    try:
+        sink.merged(spark).merge(1)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup(scratch)]
+    assert jobs and all(len(job.stageIds) == 1 for job in jobs)
+
+
 def test_readers_of_before_and_unfinished_batches_are_not_disturbed(spark, scratch):
     sink = FileMessageSink(posixpath.join(scratch, "out"))
     for batch in range(3):
