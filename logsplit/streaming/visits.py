@@ -50,14 +50,16 @@ def live_visits(messages: DataFrame, topic: str, gap_ms: int = SESSION_GAP_MS) -
             yield sums.reset_index(level=0)[["mid", "start", "end", "views", "dwell"]]
 
     def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        known = [list(map(int, visit)) for visit in state.get[0]] if state.exists else []
-        new = [row for rows in batches for row in rows[["start", "end", "views", "dwell"]].to_numpy().tolist()]
-        visits = join_visits(known + new, gap_ms)
+        known = {int(visit[0]): list(map(int, visit)) for visit in state.get[0]} if state.exists else {}
+        # There are many devices with few visits, so plain lists are taken from and given to pandas.
+        sums = ([rows[name].tolist() for name in ("start", "end", "views", "dwell")] for rows in batches)
+        new = [list(row) for columns_of_rows in sums for row in zip(*columns_of_rows, strict=True)]
+        visits = join_visits([*known.values(), *new], gap_ms)
         state.update((visits,))
-        starts = {visit[0] for visit in visits}
-        changed = [visit for visit in visits if visit not in known]
-        changed += [[visit[0], visit[1], 0, 0] for visit in known if visit[0] not in starts]
-        yield pd.DataFrame([[key[0], *visit] for visit in changed], columns=columns)
+        changed = [visit for visit in visits if visit != known.pop(visit[0], None)]
+        changed += [[start, end, 0, 0] for start, end, _, _ in known.values()]
+        if changed:
+            yield pd.DataFrame(dict(zip(columns, [[key[0]] * len(changed), *map(list, zip(*changed))], strict=True)))
 
     pages = page_rows(decode_records(messages.where(F.col("topic") == F.lit(topic))))
     views = pages.where(F.col("mid").isNotNull()).select("mid", "ts", "during_time")
