@@ -148,7 +148,7 @@ def process_batch(
     replayed: bool = True,
 ) -> None:
     """Split, publish and record one micro-batch; ``replayed`` tells whether it may have been saved before."""
-    records = decode.decode_records(batch).persist(StorageLevel.MEMORY_AND_DISK)
+    records = decode.with_rejected_text(decode.decode_records(batch)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if settings.on_invalid == FAIL:
             bad = records.where(F.col("reason").isNotNull()).select("partition", "offset", "reason").first()

@@ -59,7 +59,7 @@ def start_routed_files(
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        records = decode.decode_records(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        records = decode.with_rejected_text(decode.decode_records(batch)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             write_batch_files(decode.rejects(records), rejects_dir, batch_id)
             FileMessageSink(out_dir).write(encode.route_logs(records, routes_to_topics), batch_id)
