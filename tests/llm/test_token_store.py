@@ -1,11 +1,14 @@
 import os
 import random
 import zlib
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from logsplit.llm import token_store
 from logsplit.llm.queries import tokenizer_json
 from logsplit.llm.rows import new_folder
 from logsplit.llm.token_store import PieceEncoder, pack, read_tokens, unpack, write_tokens
@@ -54,6 +57,30 @@ def test_words_met_before_are_cut_as_in_the_whole_text():
         assert ids == whole.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+@pytest.mark.parametrize("share", [token_store.BYTES_AT_ONCE, 50])
+def test_a_batch_mixes_texts_of_every_kind(monkeypatch, share):
+    monkeypatch.setattr(token_store, "BYTES_AT_ONCE", share)
+    draw = random.Random(5)
+    encoder, whole = PieceEncoder(tokenizer_json(), "<u4"), Tokenizer.from_str(tokenizer_json())
+    # Made up for the test, with end marks and odd white space inside texts.
+    parts = [" ", " ", " ", "  ", "\n", "it's", "word", "Word,", "中文", "12", "<|endoftext|>"]
+    drawn = ["".join(draw.choices(parts, k=draw.randint(0, 9))) for _ in range(2_000)]
+    for texts in ([], [""], ["", ""], [" "], ["<|endoftext|>"], drawn):
+        found = encoder.encode_all(pa.array(["before", *texts], pa.string())[1:]).to_pylist()
+        expected = [whole.encode(text, add_special_tokens=False).ids for text in texts]
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == expected
+
+
+def test_new_words_of_a_batch_are_merged_together(prose):
+    encoder = PieceEncoder(tokenizer_json(), "<u4")
+    merge, calls = encoder._model.tokenize, []
+    encoder._model = SimpleNamespace(tokenize=lambda letters: calls.append(letters) or merge(letters))
+    texts = [prose(seed, 500) for seed in range(4)]
+    encoder.encode_all(pa.array(texts))
+    different = {word for text in texts for word in text.split()}
+    assert len(different) > 1_000 and len(calls) < len(different) / 10
+
+
 def test_no_documents_make_an_empty_store(spark, no_docs):
     path = new_folder(spark, "test-tokens")
     write_tokens(no_docs, path, tokenizer_json())
