@@ -9,11 +9,11 @@ from logsplit.llm.decontaminate import find_leaks
 from logsplit.llm.line_runs import drop_repeated_lines
 from logsplit.llm.mixing import mix_sources, source_weights, with_copies
 from logsplit.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
-from logsplit.llm.repeated_passages import WINDOW, cut_repeated_passages
+from logsplit.llm.repeated_passages import WINDOW, _compare_windows, cut_repeated_passages
 
 
-def test_repeated_passages_match_a_count_of_all_windows(odd_docs, no_docs, texts_of):
-    texts = [(doc, text.encode()) for doc, text in texts_of(odd_docs)]
+def _without_repeated_windows(texts):
+    """What is left of each text, from a count of all windows."""
     windows = Counter(text[at : at + WINDOW] for _, text in texts for at in range(len(text) - WINDOW + 1))
     expected = Counter()
     for doc, text in texts:
@@ -22,11 +22,45 @@ def test_repeated_passages_match_a_count_of_all_windows(odd_docs, no_docs, texts
             if windows[text[at : at + WINDOW]] > 1:
                 gone.update(range(at if at - 1 not in gone else at + WINDOW - 1, at + WINDOW))
         expected[doc, bytes(byte for at, byte in enumerate(text) if at not in gone)] += 1
+    return expected
+
+
+def test_repeated_passages_match_a_count_of_all_windows(odd_docs, no_docs, texts_of):
+    expected = _without_repeated_windows([(doc, text.encode()) for doc, text in texts_of(odd_docs)])
     rows = cut_repeated_passages(odd_docs).collect()
     assert Counter((row["doc_id"], bytes(row["kept"])) for row in rows) == expected
     assert cut_repeated_passages(no_docs).collect() == []
 
 
+@pytest.fixture
+def near_copies(spark, prose):
+    """Texts that differ from each other in two words, read a few at a time."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "3")
+    words = prose(1, 300).split()
+    texts = []
+    for at in range(40):
+        text = list(words)
+        text[at * 7], text[(at * 7 + 83 + at % 9) % 300] = f"first{at}", f"second{at}"
+        texts.append((at, " ".join(text)))
+    yield texts
+    spark.conf.set(name, before)
+
+
+def test_passages_that_only_other_batches_repeat_are_found(spark, near_copies):
+    rows = cut_repeated_passages(spark.createDataFrame(near_copies, "doc_id long, text string")).collect()
+    expected = _without_repeated_windows([(doc, text.encode()) for doc, text in near_copies])
+    assert Counter((row["doc_id"], bytes(row["kept"])) for row in rows) == expected
+
+
+def test_near_copies_dont_make_a_row_per_window(spark, near_copies):
+    pieces = [(1, doc, 0, 0, bytearray(text.encode())) for doc, text in near_copies]
+    schema = "gram long, id long, crc int, first int, piece binary"
+    windows = {text[at : at + WINDOW] for _, text in near_copies for at in range(len(text) - WINDOW + 1)}
+    assert _compare_windows(spark.createDataFrame(pieces, schema)).count() < len(windows) / 3
+
+
 def test_later_copies_of_long_line_runs_go(spark, prose, odd_docs, no_docs):
     run = "\n".join(prose(at, 20) for at in range(3))
     short = prose(9, 20)
