@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -132,6 +133,17 @@ def test_disguised_words_are_restored_and_scored(spark, prose, no_docs):
     assert toxicity.score_toxicity(no_docs, labels, ["doc_id"]).collect() == []
 
 
+def test_a_large_batch_takes_little_memory(prose):
+    restorer = toxicity.Restorer(np.zeros((28, 28, 28)))
+    batch = [prose(1, 10_000)] * 100
+    tracemalloc.start()
+    words = sum(n_words.sum() for _, _, n_words in toxicity.restored_marks(restorer, batch))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert words == 100 * sum(len(word) > 2 for word in batch[0].split())
+    assert peak < 10 * sum(map(len, batch))
+
+
 def test_disguises_of_any_length_and_separator_are_restored(spark, prose):
     # Made up for the test: insults, plain in training and disguised afterwards.
     insults = ["you idiot", "you loser", "you trash"]
