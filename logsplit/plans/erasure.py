@@ -7,9 +7,10 @@ So rows that name no device, such as errors, are found too.
 from __future__ import annotations
 
 import posixpath
+import re
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,6 +29,9 @@ SOURCE = [f"source_{name}" for name in POSITION]
 #: The six split outputs, each row with its message's position.
 TRACED = T.StructType([T.StructField(f"source_{name}", ENVELOPE[name].dataType) for name in POSITION] + STORED.fields)
 
+#: Ids that JSON text holds as they are, unless one of their characters is written as ``\u00..``.
+_PLAIN_ID = re.compile(r"[A-Za-z0-9_.:-]+")
+
 
 @dataclass(frozen=True)
 class StoredLog:
@@ -54,6 +58,14 @@ def store_log(spark: SparkSession, raw: DataFrame, folder: str, topic: str = INP
     return log
 
 
+def may_name(text: Column, devices: list[str]) -> Column:
+    """False for messages whose text can't name any of the devices, which is told without decoding it."""
+    if not all(_PLAIN_ID.fullmatch(device) for device in devices if device is not None):
+        return F.lit(True)
+    ids = F.array(*map(F.lit, devices)).cast("array<string>")
+    return F.exists(ids, lambda device: F.contains(text, device)) | F.contains(text, F.lit("\\u00"))
+
+
 def sent_by(messages: DataFrame, devices: list[str]) -> DataFrame:
     """Positions of the messages that any of the devices sent, once for each message.
 
@@ -61,6 +73,7 @@ def sent_by(messages: DataFrame, devices: list[str]) -> DataFrame:
     and invalid ones. Text that is no JSON object counts when it holds the id in quotes.
     """
     ids = F.array(*map(F.lit, devices)).cast("array<string>")
+    messages = messages.where(F.array_contains(ids, F.col("key")) | may_name(F.col("value"), devices))
     broken = F.col("reason") == "malformed_json"
     named = F.exists(ids, lambda device: F.contains("value", F.concat(F.lit('"'), device, F.lit('"'))))
     signs = [F.array_contains(ids, F.col("key")), F.array_contains(ids, F.col("common.mid")), broken & named]

@@ -7,6 +7,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from helpers import envelope_of
+
 from logsplit.operators.ledger import offset_bitmaps, without_positions
 from logsplit.plans import erasure
 from logsplit.sources import tables
@@ -46,6 +48,44 @@ def test_erasure_keeps_its_laws(spark, odd_dir, scratch):
     assert [(row["output"], row["removed"], row["kept"]) for row in again] == [(name, 0, kept) for name, (_, kept) in counts.items()]
 
 
+# Made-up messages, some of them broken.
+SENT = [
+    '{"common": {"mid": "m-1"}}',
+    r'{"common": {"mid": "m\u002d1"}}',
+    r'{"common": "{\"mid\": \"m-1\"}"}',
+    r'{"common": "{\"mid\": \"\\u006d-1\"}"}',
+    '{"err": {"code": 1}, "common": {"mid": "m-1"}}',
+    'broken "m-1"',
+]
+NOT_SENT = ['{"common": {"mid": "m-12"}}', '{"common": {"mid": "x"}, "page": {"page_id": "m-1"}}', "broken m-1"]
+OTHERS = ['{"common": {"mid": "m-2"}}', '{"common": {"mid": {"a": 1}}}', '{"common": {"mid": 7.50}}', "broken", "", None]
+
+
+def test_messages_that_name_no_erased_device_are_not_decoded(spark, monkeypatch):
+    decode, decoded = erasure.decode.decode_records, []
+
+    def noted(messages):
+        decoded.append(messages.count())
+        return decode(messages)
+
+    monkeypatch.setattr(erasure.decode, "decode_records", noted)
+    messages = envelope_of(spark, [*SENT, *NOT_SENT, *OTHERS])
+    assert sorted(row["offset"] for row in erasure.sent_by(messages, ["m-1", "m-3"]).collect()) == [*range(len(SENT))]
+    assert decoded == [len(SENT) + len(NOT_SENT)]
+
+
+@pytest.mark.parametrize("device, text", [('{"a":1}', OTHERS[1]), ("7.50", OTHERS[2])])
+def test_ids_that_are_no_json_strings_are_found(spark, device, text):
+    found = erasure.sent_by(envelope_of(spark, [*SENT, *OTHERS]), [device]).collect()
+    assert [row["offset"] for row in found] == [len(SENT) + OTHERS.index(text)]
+
+
+def test_keys_tell_the_device_whatever_the_text(spark):
+    keys = ["m-1", "m-2", None]
+    messages = envelope_of(spark, [None] * 3).withColumn("key", F.element_at(F.lit(keys), F.col("offset").cast("int") + 1))
+    assert [row["offset"] for row in erasure.sent_by(messages, ["m-1"]).collect()] == [0]
+
+
 def test_rows_stay_where_they_are_when_many_positions_are_removed(spark, scratch):
     # Made-up positions around the ends of bitmaps, one without an offset.
     offsets = [*range(40_000), 65_535, 65_536, None]
