write_topic: rewrite a batch from its stored messages

Symptom: Writing a batch again decoded the whole log again and encoded every message anew.
Evidence: On 1.1 million log records both writes took the same time, 85 and 84 task seconds.
Fix: The second write takes the messages from the files of the first, which Spark replaces only when all new ones are written.
Effect: at 1 GB of input CPU 2342 -> 1517 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.16 -> 3.44 GB, longest task 110 -> 108 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 12015 -> 6718 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 18.98 -> 20.66 GB, longest task 104 -> 107 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 2977 -> 1545 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.16 -> 3.44 GB, longest task 125 -> 114 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -20,12 +20,14 @@ def write_topic(spark: SparkSession, data_dir: str, batch_id: int = 0) -> DataFr
     """Publish every routed message without a key; read the folder back.
 
     The batch is written twice under the same batch id: the second write
-    replaces the first instead of adding copies.
+    replaces the first instead of adding copies. It takes the messages from
+    the first, so that they are decoded and encoded once. Spark replaces the
+    files only when all new ones are written.
     """
     messages = encode.route_logs(records(spark, data_dir), output_topics(tables.channels(spark, data_dir)))
     sink = FileMessageSink(posixpath.join(new_workspace(spark, "write_topic"), "messages"))
     sink.write(messages, batch_id)
-    sink.write(messages, batch_id)
+    sink.write(sink.read(spark).drop("key"), batch_id)
     return sink.read(spark)
 
 
